@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens import rules as R
+from latelens.functions.barrier import emit
 from latelens.functions.risk import courier_factors
 from latelens.functions.scoring import clamp100, level_from_score, promised_window, reasons, total
 
@@ -88,9 +89,7 @@ def score_courier_candidates(orders: DataFrame, couriers: DataFrame) -> DataFram
 def routed_couriers(orders: DataFrame, couriers: DataFrame) -> DataFrame:
     """Orders with their window `_w` and chosen courier result struct `_cr`."""
     o = orders.withColumn("_w", _window_col())
-    j = with_courier_candidates(o, couriers)
-    from latelens.plans.report import emit
-    j = emit(j, ["_couriers"], _best_c=best_courier(F.col("customer_region"), F.col("_w")))
+    j = with_courier_winners(o, couriers)
     return emit(j, ["_best_c"], _cr=courier_result(F.col("_best_c"), F.col("customer_region"), F.col("_w")))
 
 
@@ -117,3 +116,15 @@ def courier_recommendation_report(orders: DataFrame, couriers: DataFrame) -> Dat
     """The eleven order columns plus recommend_courier's eleven."""
     from latelens.schemas import ORDER_FIELDS
     return routed_couriers(orders, couriers).select(*[n for n, _ in ORDER_FIELDS], *_courier_columns())
+
+
+COURIER_KEY = ["customer_region", "_w"]
+
+
+def with_courier_winners(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Orders (with `_w`) plus `_best_c`, chosen once per distinct (region, window)."""
+    keys = orders.select(*COURIER_KEY).distinct()
+    win = with_courier_candidates(keys, couriers).select(
+        *COURIER_KEY, best_courier(F.col("customer_region"), F.col("_w")).alias("_best_c"))
+    cond = [orders[c].eqNullSafe(win[c]) for c in COURIER_KEY]
+    return orders.join(win, cond, "left").select(orders["*"], "_best_c")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latelens.functions.barrier import emit
 from latelens.functions.risk import stockout_risk, warehouse_factors
 from latelens.functions.scoring import clamp100, level_from_score, reasons, total
 
@@ -174,11 +175,8 @@ def check_inventory(orders: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def routed_sites(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Orders plus `_wh`, the chosen-site result struct."""
-    o = with_site_choice(orders, inventory, warehouses)
     region, qty = F.col("customer_region"), F.col("quantity")
-    from latelens.plans.report import emit
-    o = emit(o, ["_positions"], _best_site=best_site(region, qty),
-             _sku_known=F.col("_positions").isNotNull())
+    o = with_site_winners(orders, inventory, warehouses)
     return emit(o, ["_best_site", "_sku_known"],
                 _wh=site_result(F.col("_best_site"), region, qty, F.col("_sku_known")))
 
@@ -209,3 +207,48 @@ def warehouse_recommendation_report(orders: DataFrame, inventory: DataFrame,
     head = ["order_id", "customer_id", "customer_location", "customer_region", "customer_tier",
             "product_sku", "product_name", "quantity", "order_value"]
     return routed_sites(orders, inventory, warehouses).select(*head, *_site_columns())
+
+
+# ------------------------------------------------------------------ batch: choose once per key
+
+SITE_KEY = ["customer_region", "product_sku", "quantity"]
+
+
+def site_winners(keys: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Best position per distinct (customer_region, product_sku, quantity).
+
+    A site choice depends only on these three values, so a batch of orders is
+    reduced to its distinct keys first (a partial aggregation collapses even
+    the hottest SKU before the shuffle).  Keys meet the stock positions of their
+    SKU in an equi-join, every pair is scored with generated code, and a
+    top-1-per-key window keeps the winner; Spark applies the limit on each
+    partition before the shuffle.
+    """
+    from pyspark.sql import Window
+    pos = stock_positions(inventory, warehouses)
+    fields = POSITION_FIELDS + SITE_COLUMNS + ["stockout_risk"]
+    p = pos.select(F.col("product_sku").alias("_sku"), F.struct(*fields).alias("_p"))
+    pairs = keys.join(p, keys["product_sku"] == p["_sku"], "inner").where(
+        F.col("_p.available_quantity") >= F.col("quantity"))
+    fs = _site_factors(F.col("_p.region"), F.col("customer_region"), F.col("_p.available_quantity"),
+                       F.col("quantity"), F.col("_p.safety_stock_level"), F.col("_p.reorder_point"),
+                       F.col("_p.utilization_rate"), F.col("_p.current_daily_load"),
+                       F.col("_p.max_daily_capacity"))
+    w = Window.partitionBy(*SITE_KEY).orderBy(
+        F.desc(clamp100(total(fs))), F.asc("_p.warehouse_id"), F.desc("_p.available_quantity"),
+        F.asc("_p.safety_stock_level"), F.asc("_p.reorder_point"))
+    best = (pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select(*SITE_KEY, F.col("_p").alias("_best_site")))
+    skus = inventory.select(F.col("product_sku").alias("_known_sku")).distinct()
+    k = keys.join(skus, keys["product_sku"] == skus["_known_sku"], "left")
+    k = k.select(*SITE_KEY, F.col("_known_sku").isNotNull().alias("_sku_known"))
+    return k.join(best, [k[c].eqNullSafe(best[c]) for c in SITE_KEY], "left").select(
+        *[k[c] for c in SITE_KEY], "_sku_known", "_best_site")
+
+
+def with_site_winners(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Orders plus `_best_site` and `_sku_known`, chosen once per distinct key."""
+    keys = orders.select(*SITE_KEY).distinct()
+    win = site_winners(keys, inventory, warehouses)
+    cond = [orders[c].eqNullSafe(win[c]) for c in SITE_KEY]
+    return orders.join(win, cond, "left").select(orders["*"], "_best_site", "_sku_known")

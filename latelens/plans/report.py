@@ -15,38 +15,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latelens.functions.barrier import emit
 from latelens.functions.risk import (delay_factors, exception_cascade, exception_priority,
                                      recommended_action)
 from latelens.functions.scoring import category_from_delay, clamp100, promised_window, reasons, total
-from latelens.operators.couriers import best_courier, courier_result, with_courier_candidates
-from latelens.operators.warehouses import best_site, site_result, with_site_choice
+from latelens.operators.couriers import (best_courier, courier_result, with_courier_candidates,
+                                         with_courier_winners)
+from latelens.operators.warehouses import best_site, site_result, with_site_choice, with_site_winners
 from latelens.schemas import DELAY_REPORT_COLUMNS, ORDER_FIELDS, REPORT_COLUMNS
 
 ORDER_COLUMN_NAMES = [n for n, _ in ORDER_FIELDS]
 
 
-def emit(df: DataFrame, drop: list[str], **cols: Column) -> DataFrame:
-    """Add computed columns through a one-row generator.
-
-    The optimizer does not merge expressions across a generator, so whatever is
-    emitted here is computed once per row however often later stages read its
-    fields, instead of being inlined into every expression that uses it.
-    """
-    keep = [c for c in df.columns if c not in drop]
-    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
-
-
 def route_orders(orders: DataFrame, warehouses: DataFrame, inventory: DataFrame,
                  couriers: DataFrame) -> DataFrame:
-    """Orders plus `_w` (promise window), `_wh` (chosen site) and `_cr` (chosen courier)."""
+    """Orders plus `_w` (promise window), `_wh` (chosen site) and `_cr` (chosen courier).
+
+    A batch chooses once per distinct routing key and joins the winners back;
+    a stream has no finite key set, so it chooses inside each row against the
+    per-SKU and per-region candidate arrays.  Both use the same scoring rules.
+    """
     o = orders.withColumn("_w", promised_window(F.col("order_date"), F.col("promised_delivery_date")))
-    o = with_site_choice(o, inventory, warehouses)
-    o = with_courier_candidates(o, couriers)
     region, qty, w = F.col("customer_region"), F.col("quantity"), F.col("_w")
-    o = emit(o, ["_positions", "_couriers"],
-             _best_site=best_site(region, qty),
-             _sku_known=F.col("_positions").isNotNull(),
-             _best_c=best_courier(region, w))
+    if orders.isStreaming:
+        o = with_site_choice(o, inventory, warehouses)
+        o = with_courier_candidates(o, couriers)
+        o = emit(o, ["_positions", "_couriers"],
+                 _best_site=best_site(region, qty),
+                 _sku_known=F.col("_positions").isNotNull(),
+                 _best_c=best_courier(region, w))
+    else:
+        o = with_courier_winners(with_site_winners(o, inventory, warehouses), couriers)
     return emit(o, ["_best_site", "_sku_known", "_best_c"],
                 _wh=site_result(F.col("_best_site"), region, qty, F.col("_sku_known")),
                 _cr=courier_result(F.col("_best_c"), region, w))
