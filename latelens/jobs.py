@@ -388,3 +388,10 @@ def stream_deduplicated_analysis(spark, data_dir):
     q = OS.start_file_sink(OS.analyze_feed(first, wh, inv, cr), layout, "deduplicated")
     OS.run_until_caught_up(q)
     return spark.read.parquet(layout.sink("deduplicated"))
+
+
+def late_delivery_model(spark, data_dir):
+    from latelens.operators import late_model as LM
+    orders, wh, inv, cr = _four(spark, data_dir)
+    history = _t(spark, data_dir, "delivery_history")
+    return LM.late_delivery_model(history, orders, wh, cr, RP.exception_report(orders, wh, inv, cr))
