@@ -334,59 +334,32 @@ def validate_orders(spark, data_dir):
     return VA.validate_orders(_feed_table(spark, data_dir))
 
 
-def _stream(spark, data_dir):
-    return OS.read_feed(spark, TB.feed_source_glob(data_dir, "incoming_orders"))
-
-
-def _layout(spark, data_dir):
-    return OS.StreamLayout(_out(spark, data_dir, "order_stream"))
-
-
-def _run_split(spark, data_dir):
-    """Run the analysed and quarantine sinks until the feed is caught up."""
+def _stream_args(spark, data_dir):
     _, wh, inv, cr = _four(spark, data_dir)
-    layout = _layout(spark, data_dir)
-    feed = _stream(spark, data_dir)
-    q1 = OS.start_file_sink(OS.analyze_feed(feed, wh, inv, cr), layout, "analysed")
-    q2 = OS.start_file_sink(OS.rejected_feed(_stream(spark, data_dir)), layout, "rejected")
-    OS.run_until_caught_up(q1, q2)
-    return layout
+    return (spark, TB.feed_source_glob(data_dir, "incoming_orders"), wh, inv, cr,
+            _out(spark, data_dir, "order_stream"))
 
 
 def analyze_order_stream(spark, data_dir):
-    layout = _run_split(spark, data_dir)
+    layout = OS.run_order_split(*_stream_args(spark, data_dir))
     return spark.read.parquet(layout.sink("analysed"))
 
 
 def rejected_order_stream(spark, data_dir):
-    layout = _run_split(spark, data_dir)
+    layout = OS.run_order_split(*_stream_args(spark, data_dir))
     return spark.read.parquet(layout.sink("rejected"))
 
 
 def stream_logistics_kpis(spark, data_dir):
-    _, wh, inv, cr = _four(spark, data_dir)
-    layout = _layout(spark, data_dir)
-    counts = OS.running_kpi_counts(OS.analyze_feed(_stream(spark, data_dir), wh, inv, cr))
-    OS.run_until_caught_up(OS.start_snapshot_sink(counts, layout, "kpi_counts"))
-    snap = OS.latest_snapshot(spark, layout.sink("kpi_counts"), counts.schema)
-    return K.kpis_from_counts(snap, with_fill_rate=True)
+    return OS.run_running_kpis(*_stream_args(spark, data_dir))
 
 
 def stream_exception_type_counts(spark, data_dir):
-    _, wh, inv, cr = _four(spark, data_dir)
-    layout = _layout(spark, data_dir)
-    daily = OS.daily_exception_counts(OS.analyze_feed(_stream(spark, data_dir), wh, inv, cr))
-    OS.run_until_caught_up(OS.start_snapshot_sink(daily, layout, "daily_exception_counts"))
-    return OS.latest_snapshot(spark, layout.sink("daily_exception_counts"), daily.schema)
+    return OS.run_daily_exception_counts(*_stream_args(spark, data_dir))
 
 
 def stream_deduplicated_analysis(spark, data_dir):
-    _, wh, inv, cr = _four(spark, data_dir)
-    layout = _layout(spark, data_dir)
-    OS.use_rocksdb_state(spark)
-    first = OS.first_arrivals(_stream(spark, data_dir))
-    q = OS.start_file_sink(OS.analyze_feed(first, wh, inv, cr), layout, "deduplicated")
-    OS.run_until_caught_up(q)
+    layout = OS.run_deduplicated(*_stream_args(spark, data_dir))
     return spark.read.parquet(layout.sink("deduplicated"))
 
 
