@@ -10,13 +10,33 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("latelens.operators", "latelens.plans", "latelens.streaming")
+_PACKAGES = ("latelens.operators", "latelens.plans", "latelens.sources", "latelens.streaming")
+_OVER = "-- over: "
 
 
-def oracle_statements() -> dict[str, str]:
+def _raw() -> dict[str, str]:
     out = {}
     for pkg in _PACKAGES:
         for f in resources.files(pkg).iterdir():
             if f.name.endswith(".sql"):
-                out[f.name[:-4]] = f.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+                out[f.name[:-4]] = f.read_text(encoding="utf-8").strip()
+    return out
+
+
+def _compose(name: str, raw: dict[str, str]) -> str:
+    """A statement whose first line is ``-- over: <job>`` reads that job's rows as a named CTE."""
+    text = raw[name]
+    if not text.startswith(_OVER):
+        return text
+    first, body = text.split("\n", 1)
+    base = first[len(_OVER):].strip()
+    inner = _compose(base, raw)
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {base} AS ({inner}),\n{body[5:]}"
+    return f"WITH {base} AS ({inner})\n{body}"
+
+
+def oracle_statements() -> dict[str, str]:
+    raw = _raw()
+    return {name: _compose(name, raw) for name in sorted(raw)}
