@@ -219,31 +219,29 @@ def site_winners(keys: DataFrame, inventory: DataFrame, warehouses: DataFrame) -
 
     A site choice depends only on these three values, so a batch of orders is
     reduced to its distinct keys first (a partial aggregation collapses even
-    the hottest SKU before the shuffle).  Keys meet the stock positions of their
-    SKU in an equi-join, every pair is scored with generated code, and a
-    top-1-per-key window keeps the winner; Spark applies the limit on each
-    partition before the shuffle.
+    the hottest SKU before the shuffle).  Keys are left-joined to the stock
+    positions of their SKU, every pair is scored with generated code, and a
+    top-1-per-key window keeps the winner (Spark applies the limit on each
+    partition before the shuffle).  Qualifying positions rank first, so the
+    top row is the winner when one qualifies, tells a known SKU from an
+    unknown one when none does, and every key keeps exactly one row.
     """
     from pyspark.sql import Window
     pos = stock_positions(inventory, warehouses)
     fields = POSITION_FIELDS + SITE_COLUMNS + ["stockout_risk"]
     p = pos.select(F.col("product_sku").alias("_sku"), F.struct(*fields).alias("_p"))
-    pairs = keys.join(p, keys["product_sku"] == p["_sku"], "inner").where(
-        F.col("_p.available_quantity") >= F.col("quantity"))
+    pairs = keys.join(p, keys["product_sku"] == p["_sku"], "left")
+    qualifies = F.coalesce(F.col("_p.available_quantity") >= F.col("quantity"), F.lit(False))
     fs = _site_factors(F.col("_p.region"), F.col("customer_region"), F.col("_p.available_quantity"),
                        F.col("quantity"), F.col("_p.safety_stock_level"), F.col("_p.reorder_point"),
                        F.col("_p.utilization_rate"), F.col("_p.current_daily_load"),
                        F.col("_p.max_daily_capacity"))
     w = Window.partitionBy(*SITE_KEY).orderBy(
-        F.desc(clamp100(total(fs))), F.asc("_p.warehouse_id"), F.desc("_p.available_quantity"),
-        F.asc("_p.safety_stock_level"), F.asc("_p.reorder_point"))
-    best = (pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*SITE_KEY, F.col("_p").alias("_best_site")))
-    skus = inventory.select(F.col("product_sku").alias("_known_sku")).distinct()
-    k = keys.join(skus, keys["product_sku"] == skus["_known_sku"], "left")
-    k = k.select(*SITE_KEY, F.col("_known_sku").isNotNull().alias("_sku_known"))
-    return k.join(best, [k[c].eqNullSafe(best[c]) for c in SITE_KEY], "left").select(
-        *[k[c] for c in SITE_KEY], "_sku_known", "_best_site")
+        F.desc(qualifies), F.desc(clamp100(total(fs))), F.asc("_p.warehouse_id"),
+        F.desc("_p.available_quantity"), F.asc("_p.safety_stock_level"), F.asc("_p.reorder_point"))
+    top = pairs.withColumn("_q", qualifies).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return top.select(*SITE_KEY, F.col("_sku").isNotNull().alias("_sku_known"),
+                      F.when(F.col("_q"), F.col("_p")).alias("_best_site"))
 
 
 def with_site_winners(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:

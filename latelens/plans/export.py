@@ -20,7 +20,7 @@ from latelens.plans import rollups as RU
 from latelens.plans.report import exception_report
 from latelens.schemas import REPORT_SCHEMA
 from latelens.session import materialize
-from latelens.sources.sinks import read_csv, read_json, write_counted
+from latelens.sources.sinks import read_csv, read_json, write_output
 from latelens.sources.versioned import latest_version
 
 REPORT_NAME = "Order Fulfilment Risk Executive Summary"
@@ -108,17 +108,20 @@ def full_export(spark: SparkSession, orders: DataFrame, warehouses: DataFrame, i
     """
     out = out_dir.rstrip("/")
     report = exception_report(orders, warehouses, inventory, couriers)
-    written = {}
-    written["order_risk_report"] = write_counted(report, f"{out}/order_risk_report", "csv")
+    paths = {"order_risk_report": write_output(report, f"{out}/order_risk_report", "csv")}
     # Everything else reads the written report: the routing plan never runs again.
-    back = read_csv(spark, written["order_risk_report"][0], REPORT_SCHEMA)
+    back = read_csv(spark, paths["order_risk_report"], REPORT_SCHEMA)
     kpis, parts = summary_parts(back)
-    written["logistics_kpis"] = write_counted(kpis, f"{out}/logistics_kpis", "csv")
-    for name in CSV_OUTPUTS[2:]:
-        written[name] = write_counted(parts[name], f"{out}/{name}", "csv")
+    outputs = {"logistics_kpis": kpis, **{n: parts[n] for n in CSV_OUTPUTS[2:]}}
+    for name, df in outputs.items():
+        paths[name] = write_output(df, f"{out}/{name}", "csv")
     doc = executive_summary(kpis, parts, back, generated_at)
-    written[JSON_OUTPUT] = write_counted(doc.coalesce(1), f"{out}/{JSON_OUTPUT}", "json")
-    rows = [(n, "json" if n == JSON_OUTPUT else "csv", written[n][0], written[n][1]) for n in OUTPUTS]
+    paths[JSON_OUTPUT] = write_output(doc.coalesce(1), f"{out}/{JSON_OUTPUT}", "json")
+    # Row counts: the report's is the KPI total, the summaries are small materialised slices.
+    counts = {"order_risk_report": kpis.select("total_orders").collect()[0][0],
+              "logistics_kpis": 1, JSON_OUTPUT: 1}
+    counts.update({n: outputs[n].count() for n in CSV_OUTPUTS[2:]})
+    rows = [(n, "json" if n == JSON_OUTPUT else "csv", paths[n], int(counts[n])) for n in OUTPUTS]
     return spark.createDataFrame(rows, "output_name string, format string, path string, row_count bigint")
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latelens.sources.versioned import latest_version, new_version_path
@@ -12,22 +11,17 @@ CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "e
                "escape": '"', "quoteAll": "false", "encoding": "UTF-8"}
 
 
-def write_counted(df: DataFrame, target: str, fmt: str) -> tuple[str, int]:
-    """Write df as a new version of target; return (version path, rows written).
-
-    The row count is observed while writing, so it needs no second pass.
-    """
+def write_output(df: DataFrame, target: str, fmt: str) -> str:
+    """Write df as a new version of target (headed CSV or JSON records); return its path."""
     path = new_version_path(target)
-    obs = Observation(f"rows_{abs(hash(path))}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    w = counted.write.mode("errorifexists")
+    w = df.write.mode("errorifexists")
     if fmt == "csv":
         w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         w.option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    return path, int(obs.get["rows"])
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -42,12 +36,12 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def export_csv(df: DataFrame, target: str) -> str:
     """Write df as a headed CSV (no index column) that replaces the previous output."""
-    return write_counted(df, target, "csv")[0]
+    return write_output(df, target, "csv")
 
 
 def export_json_records(df: DataFrame, target: str) -> str:
     """Write one JSON object per row with null fields kept, replacing the previous output."""
-    return write_counted(df, target, "json")[0]
+    return write_output(df, target, "json")
 
 
 def current_output(spark: SparkSession, target: str) -> str:
