@@ -1,143 +1,138 @@
-"""The scoring rules as Column expressions.
+"""The scoring rules, as Spark SQL expression text.
 
-Every function takes Columns, so the same rule runs on a table column, on a
-field of a candidate struct inside a higher-order function, and on a stream.
-A null input fails every comparison and falls through to the last branch.
+Every function takes SQL fragments for its inputs (a column name such as
+``quantity``, a struct field such as ``site.region`` or a lambda variable such
+as ``p.available_quantity``) and returns SQL text, so one rule serves tables,
+structs, higher-order functions and streams alike.  A null input fails every
+comparison and falls through to the last branch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from latelens import rules as R
-from latelens.functions.scoring import Factor, factor
+from latelens.functions.scoring import Factor, case, factor, q
 
 
 # ---------------------------------------------------------------- stock positions
 
-def stockout_risk(available: Column, safety: Column, reorder: Column) -> Column:
-    """Stockout risk of a position from the stock on hand before any order."""
-    return (F.when(available <= safety, R.CRITICAL)
-            .when(available <= reorder, R.HIGH)
-            # a <= 1.25 * r, compared exactly in integers
-            .when(available * 4 <= reorder * 5, R.MEDIUM)
-            .otherwise(R.LOW))
+def stockout_risk(available: str, safety: str, reorder: str) -> str:
+    """Stockout risk of a position from the stock on hand before any order.
+
+    The Medium band is a <= 1.25 * r, compared exactly in integers.
+    """
+    return case([(f"{available} <= {safety}", q(R.CRITICAL)), (f"{available} <= {reorder}", q(R.HIGH)),
+                 (f"{available} * 4 <= {reorder} * 5", q(R.MEDIUM))], q(R.LOW))
 
 
-def replenishment_status(available: Column, safety: Column, reorder: Column) -> Column:
-    return (F.when(available <= safety, R.CRITICAL_REPLENISHMENT)
-            .when(available <= reorder, R.REORDER_NEEDED)
-            .when(available * 4 <= reorder * 5, R.MONITOR_CLOSELY)
-            .otherwise(R.HEALTHY))
+def replenishment_status(available: str, safety: str, reorder: str) -> str:
+    return case([(f"{available} <= {safety}", q(R.CRITICAL_REPLENISHMENT)),
+                 (f"{available} <= {reorder}", q(R.REORDER_NEEDED)),
+                 (f"{available} * 4 <= {reorder} * 5", q(R.MONITOR_CLOSELY))], q(R.HEALTHY))
 
 
 # ---------------------------------------------------------------- fulfilment site
 
-def warehouse_factors(site_region: Column, customer_region: Column, remaining: Column,
-                      safety: Column, utilization: Column, load: Column, capacity: Column,
-                      stock_risk: Column) -> list[Factor]:
+def warehouse_factors(site_region: str, customer_region: str, remaining: str, safety: str,
+                      utilization: str, load: str, capacity: str, stock_risk: str) -> list[Factor]:
     """Five site-selection factors; higher points are better."""
-    load_ratio = F.try_divide(load, capacity)
+    ratio = f"try_divide({load}, {capacity})"
     return [
-        factor([(site_region == customer_region, 40, "site serves the customer's region"),
-                (site_region == F.lit(R.NATIONAL), 20, "national site")],
+        factor([(f"{site_region} = {customer_region}", 40, "site serves the customer's region"),
+                (f"{site_region} = {q(R.NATIONAL)}", 20, "national site")],
                (-10, "site is outside the customer's region")),
-        factor([(remaining > safety, 30, "stock stays above safety level after the order"),
-                (remaining == safety, 10, "stock falls exactly to safety level")],
+        factor([(f"{remaining} > {safety}", 30, "stock stays above safety level after the order"),
+                (f"{remaining} = {safety}", 10, "stock falls exactly to safety level")],
                (-20, "order takes stock below safety level")),
-        factor([(utilization < 85, 20, "site utilisation below 85%"),
-                (utilization <= 90, 5, "site utilisation between 85% and 90%")],
+        factor([(f"{utilization} < 85", 20, "site utilisation below 85%"),
+                (f"{utilization} <= 90", 5, "site utilisation between 85% and 90%")],
                (-30, "site utilisation above 90% or unknown")),
-        factor([(load_ratio < F.lit(0.8), 10, "daily load below 80% of capacity"),
-                (load_ratio <= F.lit(0.9), 0, "daily load between 80% and 90% of capacity")],
+        factor([(f"{ratio} < CAST(0.8 AS DOUBLE)", 10, "daily load below 80% of capacity"),
+                (f"{ratio} <= CAST(0.9 AS DOUBLE)", 0, "daily load between 80% and 90% of capacity")],
                (-10, "daily load above 90% of capacity or capacity unknown")),
-        factor([(stock_risk == R.LOW, 10, "low stockout risk"),
-                (stock_risk == R.MEDIUM, 0, "medium stockout risk"),
-                (stock_risk == R.HIGH, -10, "high stockout risk")],
+        factor([(f"{stock_risk} = {q(R.LOW)}", 10, "low stockout risk"),
+                (f"{stock_risk} = {q(R.MEDIUM)}", 0, "medium stockout risk"),
+                (f"{stock_risk} = {q(R.HIGH)}", -10, "high stockout risk")],
                (-20, "critical stockout risk")),
     ]
 
 
 # ---------------------------------------------------------------- courier
 
-def courier_factors(courier_region: Column, customer_region: Column, on_time: Column,
-                    delay_rate: Column, days: Column, cost: Column, window: Column) -> list[Factor]:
+def courier_factors(courier_region: str, customer_region: str, on_time: str, delay_rate: str,
+                    days: str, cost: str, window: str) -> list[Factor]:
     """Six courier factors; the sixth only scores one-day promises."""
-    one_day = window <= 1
+    one_day = f"{window} <= 1"
     return [
-        factor([(courier_region == customer_region, 40, "courier serves the customer's region"),
-                (courier_region == F.lit(R.NATIONAL), 25, "national courier")],
+        factor([(f"{courier_region} = {customer_region}", 40, "courier serves the customer's region"),
+                (f"{courier_region} = {q(R.NATIONAL)}", 25, "national courier")],
                (-20, "courier is outside the customer's region")),
-        factor([(on_time >= 95, 25, "on-time rate 95% or more"),
-                (on_time >= 90, 20, "on-time rate 90% to 95%"),
-                (on_time >= 85, 10, "on-time rate 85% to 90%"),
-                (on_time >= 80, 5, "on-time rate 80% to 85%")],
+        factor([(f"{on_time} >= 95", 25, "on-time rate 95% or more"),
+                (f"{on_time} >= 90", 20, "on-time rate 90% to 95%"),
+                (f"{on_time} >= 85", 10, "on-time rate 85% to 90%"),
+                (f"{on_time} >= 80", 5, "on-time rate 80% to 85%")],
                (-15, "on-time rate below 80%")),
-        factor([(delay_rate <= 8, 20, "delay rate 8% or less"),
-                (delay_rate <= 15, 10, "delay rate 8% to 15%"),
-                (delay_rate <= 20, 0, "delay rate 15% to 20%")],
+        factor([(f"{delay_rate} <= 8", 20, "delay rate 8% or less"),
+                (f"{delay_rate} <= 15", 10, "delay rate 8% to 15%"),
+                (f"{delay_rate} <= 20", 0, "delay rate 15% to 20%")],
                (-20, "delay rate above 20%")),
-        factor([(days <= window, 15, "average delivery fits the promised window")],
+        factor([(f"{days} <= {window}", 15, "average delivery fits the promised window")],
                (-15, "average delivery exceeds the promised window")),
-        factor([(cost <= 18, 8, "low cost per km"),
-                (cost <= 25, 4, "moderate cost per km")],
+        factor([(f"{cost} <= 18", 8, "low cost per km"),
+                (f"{cost} <= 25", 4, "moderate cost per km")],
                (-3, "high or unknown cost per km")),
-        Factor(F.when(one_day, F.when(days <= 1, F.lit(10)).otherwise(F.lit(-20))).otherwise(F.lit(0)),
-               F.when(one_day, F.when(days <= 1, F.lit("can deliver a one-day promise"))
-                      .otherwise(F.lit("too slow for a one-day promise")))),
+        Factor(case([(one_day, case([(f"{days} <= 1", "10")], "-20"))], "0"),
+               case([(one_day, case([(f"{days} <= 1", q("can deliver a one-day promise"))],
+                                    q("too slow for a one-day promise")))], "NULL")),
     ]
 
 
 # ---------------------------------------------------------------- delay risk
 
-def delay_factors(utilization: Column, courier_delay_rate: Column, window: Column,
-                  courier_days: Column, site_region: Column, customer_region: Column,
-                  stock_risk: Column, selection_risk: Column, courier_risk: Column,
-                  tier: Column) -> list[Factor]:
+def delay_factors(utilization: str, courier_delay_rate: str, window: str, courier_days: str,
+                  site_region: str, customer_region: str, stock_risk: str, selection_risk: str,
+                  courier_risk: str, tier: str) -> list[Factor]:
     """Nine delay factors; higher points mean a later delivery is more likely."""
-    util = F.coalesce(utilization, F.lit(0.0))
+    util = f"coalesce({utilization}, CAST(0 AS DOUBLE))"
     return [
-        factor([(util > 90, 25, "fulfilment site above 90% utilisation"),
-                (util >= 85, 15, "fulfilment site at 85% to 90% utilisation")],
+        factor([(f"{util} > 90", 25, "fulfilment site above 90% utilisation"),
+                (f"{util} >= 85", 15, "fulfilment site at 85% to 90% utilisation")],
                (0, "fulfilment site utilisation normal")),
-        factor([(courier_delay_rate > 20, 25, "courier delay rate above 20%"),
-                (courier_delay_rate >= 15, 15, "courier delay rate 15% to 20%"),
-                (courier_delay_rate >= 10, 8, "courier delay rate 10% to 15%")],
+        factor([(f"{courier_delay_rate} > 20", 25, "courier delay rate above 20%"),
+                (f"{courier_delay_rate} >= 15", 15, "courier delay rate 15% to 20%"),
+                (f"{courier_delay_rate} >= 10", 8, "courier delay rate 10% to 15%")],
                (0, "courier delay rate low")),
-        factor([(window <= 1, 20, "one-day promise"),
-                (window <= 2, 10, "two-day promise")],
+        factor([(f"{window} <= 1", 20, "one-day promise"), (f"{window} <= 2", 10, "two-day promise")],
                (0, "promise window comfortable")),
-        factor([(courier_days > window, 15, "courier average exceeds the promise window")],
+        factor([(f"{courier_days} > {window}", 15, "courier average exceeds the promise window")],
                (0, "courier average fits the promise window")),
-        factor([(site_region == F.lit(R.NATIONAL), 8, "shipped from a national site"),
-                (F.coalesce(site_region != customer_region, F.lit(True)), 15,
+        factor([(f"{site_region} = {q(R.NATIONAL)}", 8, "shipped from a national site"),
+                (f"coalesce({site_region} <> {customer_region}, true)", 15,
                  "shipped from outside the customer's region")],
                (0, "shipped from the customer's region")),
-        factor([(stock_risk == R.CRITICAL, 20, "critical stockout risk"),
-                (stock_risk == R.HIGH, 15, "high stockout risk"),
-                (stock_risk == R.MEDIUM, 8, "medium stockout risk")],
+        factor([(f"{stock_risk} = {q(R.CRITICAL)}", 20, "critical stockout risk"),
+                (f"{stock_risk} = {q(R.HIGH)}", 15, "high stockout risk"),
+                (f"{stock_risk} = {q(R.MEDIUM)}", 8, "medium stockout risk")],
                (0, "low stockout risk")),
-        factor([(selection_risk == R.CRITICAL, 15, "critical site selection risk"),
-                (selection_risk == R.HIGH, 10, "high site selection risk"),
-                (selection_risk == R.MEDIUM, 5, "medium site selection risk")],
+        factor([(f"{selection_risk} = {q(R.CRITICAL)}", 15, "critical site selection risk"),
+                (f"{selection_risk} = {q(R.HIGH)}", 10, "high site selection risk"),
+                (f"{selection_risk} = {q(R.MEDIUM)}", 5, "medium site selection risk")],
                (0, "low site selection risk")),
-        factor([(courier_risk == R.CRITICAL, 15, "critical courier risk"),
-                (courier_risk == R.HIGH, 10, "high courier risk"),
-                (courier_risk == R.MEDIUM, 5, "medium courier risk")],
+        factor([(f"{courier_risk} = {q(R.CRITICAL)}", 15, "critical courier risk"),
+                (f"{courier_risk} = {q(R.HIGH)}", 10, "high courier risk"),
+                (f"{courier_risk} = {q(R.MEDIUM)}", 5, "medium courier risk")],
                (0, "low courier risk")),
-        factor([(tier == R.PLATINUM, 20, "platinum customer"),
-                (tier == R.GOLD, 10, "gold customer")],
+        factor([(f"{tier} = {q(R.PLATINUM)}", 20, "platinum customer"),
+                (f"{tier} = {q(R.GOLD)}", 10, "gold customer")],
                (0, "standard customer tier")),
     ]
 
 
-def is_premium(tier: Column) -> Column:
-    return F.coalesce(tier.isin(*R.PREMIUM_TIERS), F.lit(False))
+def is_premium(tier: str) -> str:
+    return f"coalesce({tier} IN ({q(R.PLATINUM)}, {q(R.GOLD)}), false)"
 
 
-def is_at_risk(category: Column) -> Column:
-    return F.coalesce(category.isin(R.HIGH, R.CRITICAL), F.lit(False))
+def is_at_risk(category: str) -> str:
+    return f"coalesce({category} IN ({q(R.HIGH)}, {q(R.CRITICAL)}), false)"
 
 
 # Operational action per delay branch; one fixed text each.
@@ -151,80 +146,75 @@ ACTION_TEXTS = {
 }
 
 
-def recommended_action(category: Column, tier: Column) -> Column:
+def recommended_action(category: str, tier: str) -> str:
     premium = is_premium(tier)
-    return (F.when((category == R.CRITICAL) & premium, ACTION_TEXTS["escalate"])
-            .when(category == R.CRITICAL, ACTION_TEXTS["review"])
-            .when((category == R.HIGH) & premium, ACTION_TEXTS["prioritise"])
-            .when(category == R.HIGH, ACTION_TEXTS["watch"])
-            .when(category == R.MEDIUM, ACTION_TEXTS["monitor"])
-            .otherwise(ACTION_TEXTS["standard"]))
+    return case([
+        (f"{category} = {q(R.CRITICAL)} AND {premium}", q(ACTION_TEXTS["escalate"])),
+        (f"{category} = {q(R.CRITICAL)}", q(ACTION_TEXTS["review"])),
+        (f"{category} = {q(R.HIGH)} AND {premium}", q(ACTION_TEXTS["prioritise"])),
+        (f"{category} = {q(R.HIGH)}", q(ACTION_TEXTS["watch"])),
+        (f"{category} = {q(R.MEDIUM)}", q(ACTION_TEXTS["monitor"])),
+    ], q(ACTION_TEXTS["standard"]))
 
 
 # ---------------------------------------------------------------- exceptions
 
-def exception_cascade(can_fulfill: Column, stock_risk: Column, utilization: Column,
-                      selection_risk: Column, courier_delay_rate: Column, courier_risk: Column,
-                      window: Column, category: Column, delay_score: Column, tier: Column,
-                      order_value: Column) -> Column:
+# The exception cascade, first matching row wins: condition (over the named
+# inputs), type, reason, owning team and when to escalate.
+CASCADE = [
+    ("NOT coalesce({can_fulfill}, true)", R.INVENTORY_SHORTAGE,
+     "No site holds enough stock for this order", R.INVENTORY_PLANNING, "always"),
+    ("{stock_risk} = 'Critical'", R.STOCKOUT_RISK,
+     "Chosen site is at or below safety stock", R.INVENTORY_PLANNING, "always"),
+    ("{stock_risk} = 'High'", R.STOCKOUT_RISK,
+     "Chosen site is at or below its reorder point", R.INVENTORY_PLANNING, "at_risk"),
+    ("{utilization} >= 90 OR {selection_risk} = 'Critical'", R.WAREHOUSE_CONGESTION,
+     "Chosen site is congested or a critical choice", R.WAREHOUSE_OPERATIONS, "at_risk"),
+    ("{utilization} >= 85 OR {selection_risk} = 'High'", R.WAREHOUSE_CONGESTION,
+     "Chosen site is near capacity or a high-risk choice", R.WAREHOUSE_OPERATIONS, "critical"),
+    ("{courier_delay_rate} >= 20 OR {courier_risk} = 'Critical'", R.COURIER_DELAY,
+     "Courier is often late or a critical choice", R.TRANSPORT_MANAGEMENT, "at_risk"),
+    ("{courier_delay_rate} >= 15 OR {courier_risk} = 'High'", R.COURIER_DELAY,
+     "Courier delay rate is elevated or a high-risk choice", R.TRANSPORT_MANAGEMENT, "critical"),
+    ("{window} <= 1 AND {at_risk}", R.SLA_BREACH_RISK,
+     "One-day promise with high delay risk", R.SLA_CONTROL_TOWER, "always"),
+    ("{delay_score} >= 75", R.SLA_BREACH_RISK,
+     "Delay score puts the promise in danger", R.SLA_CONTROL_TOWER, "always"),
+    ("{premium} AND {at_risk}", R.HIGH_VALUE_CUSTOMER_RISK,
+     "Premium customer with high delay risk", R.CUSTOMER_EXPERIENCE, "always"),
+    ("{order_value} >= 50000 AND {at_risk}", R.HIGH_VALUE_CUSTOMER_RISK,
+     "High-value order with high delay risk", R.CUSTOMER_EXPERIENCE, "always"),
+    ("{category} = 'Medium'", R.MANUAL_REVIEW_REQUIRED,
+     "Medium delay risk needs an analyst's review", R.OPERATIONS_ANALYST, "never"),
+]
+NO_EXCEPTION = (R.NO_IMMEDIATE_EXCEPTION, "No exception rule applies", R.STANDARD_OPERATIONS, "never")
+
+
+def exception_cascade(can_fulfill: str, stock_risk: str, utilization: str, selection_risk: str,
+                      courier_delay_rate: str, courier_risk: str, window: str, category: str,
+                      delay_score: str, tier: str, order_value: str) -> str:
     """First matching rule gives a struct of type, reason, team and escalation."""
-    at_risk = is_at_risk(category)
-    critical = F.coalesce(category == R.CRITICAL, F.lit(False))
-    yes, no = F.lit(True), F.lit(False)
-
-    def out(kind, reason, team, escalate):
-        return F.struct(F.lit(kind).alias("exception_type"), F.lit(reason).alias("exception_reason"),
-                        F.lit(team).alias("owning_team"), escalate.alias("escalation_required"))
-
-    rows = [
-        (~F.coalesce(can_fulfill, yes),
-         out(R.INVENTORY_SHORTAGE, "No site holds enough stock for this order",
-             R.INVENTORY_PLANNING, yes)),
-        (stock_risk == R.CRITICAL,
-         out(R.STOCKOUT_RISK, "Chosen site is at or below safety stock", R.INVENTORY_PLANNING, yes)),
-        (stock_risk == R.HIGH,
-         out(R.STOCKOUT_RISK, "Chosen site is at or below its reorder point",
-             R.INVENTORY_PLANNING, at_risk)),
-        ((utilization >= 90) | (selection_risk == R.CRITICAL),
-         out(R.WAREHOUSE_CONGESTION, "Chosen site is congested or a critical choice",
-             R.WAREHOUSE_OPERATIONS, at_risk)),
-        ((utilization >= 85) | (selection_risk == R.HIGH),
-         out(R.WAREHOUSE_CONGESTION, "Chosen site is near capacity or a high-risk choice",
-             R.WAREHOUSE_OPERATIONS, critical)),
-        ((courier_delay_rate >= 20) | (courier_risk == R.CRITICAL),
-         out(R.COURIER_DELAY, "Courier is often late or a critical choice",
-             R.TRANSPORT_MANAGEMENT, at_risk)),
-        ((courier_delay_rate >= 15) | (courier_risk == R.HIGH),
-         out(R.COURIER_DELAY, "Courier delay rate is elevated or a high-risk choice",
-             R.TRANSPORT_MANAGEMENT, critical)),
-        ((window <= 1) & at_risk,
-         out(R.SLA_BREACH_RISK, "One-day promise with high delay risk", R.SLA_CONTROL_TOWER, yes)),
-        (delay_score >= 75,
-         out(R.SLA_BREACH_RISK, "Delay score puts the promise in danger", R.SLA_CONTROL_TOWER, yes)),
-        (is_premium(tier) & at_risk,
-         out(R.HIGH_VALUE_CUSTOMER_RISK, "Premium customer with high delay risk",
-             R.CUSTOMER_EXPERIENCE, yes)),
-        ((order_value >= R.HIGH_VALUE_ORDER) & at_risk,
-         out(R.HIGH_VALUE_CUSTOMER_RISK, "High-value order with high delay risk",
-             R.CUSTOMER_EXPERIENCE, yes)),
-        (category == R.MEDIUM,
-         out(R.MANUAL_REVIEW_REQUIRED, "Medium delay risk needs an analyst's review",
-             R.OPERATIONS_ANALYST, no)),
-    ]
-    expr = None
-    for cond, value in rows:
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(out(R.NO_IMMEDIATE_EXCEPTION, "No exception rule applies",
-                              R.STANDARD_OPERATIONS, no))
-
-
-def exception_priority(exception_type: Column, category: Column) -> Column:
-    high = category == R.HIGH
-    return (F.when(category == R.CRITICAL, "P1")
-            .when(exception_type.isin(R.INVENTORY_SHORTAGE, R.SLA_BREACH_RISK,
-                                      R.HIGH_VALUE_CUSTOMER_RISK),
-                  F.when(high, "P1").otherwise("P2"))
-            .when(exception_type.isin(R.WAREHOUSE_CONGESTION, R.COURIER_DELAY, R.STOCKOUT_RISK),
-                  F.when(high, "P2").otherwise("P3"))
-            .when(exception_type == R.MANUAL_REVIEW_REQUIRED, "P3")
-            .otherwise("P4"))
+    names = dict(can_fulfill=can_fulfill, stock_risk=stock_risk, utilization=utilization,
+                 selection_risk=selection_risk, courier_delay_rate=courier_delay_rate,
+                 courier_risk=courier_risk, window=window, category=category, delay_score=delay_score,
+                 order_value=order_value, at_risk=is_at_risk(category), premium=is_premium(tier))
+    escalate = {"always": "true", "never": "false", "at_risk": names["at_risk"],
+                "critical": f"coalesce({category} = {q(R.CRITICAL)}, false)"}
+
+    def out(kind, reason, team, esc):
+        return (f"named_struct('exception_type', {q(kind)}, 'exception_reason', {q(reason)}, "
+                f"'owning_team', {q(team)}, 'escalation_required', {escalate[esc]})")
+
+    return case([(cond.format(**names), out(*rest)) for cond, *rest in CASCADE], out(*NO_EXCEPTION))
+
+
+def exception_priority(exception_type: str, category: str) -> str:
+    high = f"{category} = {q(R.HIGH)}"
+    return case([
+        (f"{category} = {q(R.CRITICAL)}", "'P1'"),
+        (f"{exception_type} IN ({q(R.INVENTORY_SHORTAGE)}, {q(R.SLA_BREACH_RISK)}, "
+         f"{q(R.HIGH_VALUE_CUSTOMER_RISK)})", case([(high, "'P1'")], "'P2'")),
+        (f"{exception_type} IN ({q(R.WAREHOUSE_CONGESTION)}, {q(R.COURIER_DELAY)}, {q(R.STOCKOUT_RISK)})",
+         case([(high, "'P2'")], "'P3'")),
+        (f"{exception_type} = {q(R.MANUAL_REVIEW_REQUIRED)}", "'P3'"),
+    ], "'P4'")

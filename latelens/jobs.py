@@ -26,7 +26,7 @@ from latelens.plans import export as EX
 from latelens.plans import report as RP
 from latelens.plans import rollups as RU
 from latelens.schemas import TABLE_SCHEMAS
-from latelens.session import materialize, output_root
+from latelens.session import materialize, output_root, spread
 from latelens.sources import sinks as SK
 from latelens.sources import tables as TB
 from latelens.streaming import order_stream as OS
@@ -37,8 +37,12 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TB.load_table(spark, data_dir, name)
 
 
+def _orders(spark, data_dir):
+    return spread(_t(spark, data_dir, "shop_orders"))
+
+
 def _four(spark, data_dir):
-    return (_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "warehouses"),
+    return (_orders(spark, data_dir), _t(spark, data_dir, "warehouses"),
             _t(spark, data_dir, "inventory"), _t(spark, data_dir, "couriers"))
 
 
@@ -98,48 +102,48 @@ def analyze_incoming_orders(spark, data_dir):
 
 
 def available_warehouses(spark, data_dir):
-    return WH.available_warehouses(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "inventory"))
+    return WH.available_warehouses(_orders(spark, data_dir), _t(spark, data_dir, "inventory"))
 
 
 def warehouse_candidates(spark, data_dir):
-    return WH.warehouse_candidates(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "inventory"),
+    return WH.warehouse_candidates(_orders(spark, data_dir), _t(spark, data_dir, "inventory"),
                                    _t(spark, data_dir, "warehouses"))
 
 
 def score_warehouse_candidates(spark, data_dir):
-    return WH.score_warehouse_candidates(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "inventory"),
+    return WH.score_warehouse_candidates(_orders(spark, data_dir), _t(spark, data_dir, "inventory"),
                                          _t(spark, data_dir, "warehouses"))
 
 
 def check_inventory(spark, data_dir):
-    return WH.check_inventory(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "inventory"))
+    return WH.check_inventory(_orders(spark, data_dir), _t(spark, data_dir, "inventory"))
 
 
 def recommend_warehouse(spark, data_dir):
-    return WH.recommend_warehouse(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "inventory"),
+    return WH.recommend_warehouse(_orders(spark, data_dir), _t(spark, data_dir, "inventory"),
                                   _t(spark, data_dir, "warehouses"))
 
 
 def warehouse_recommendation_report(spark, data_dir):
-    return WH.warehouse_recommendation_report(_t(spark, data_dir, "shop_orders"),
+    return WH.warehouse_recommendation_report(_orders(spark, data_dir),
                                               _t(spark, data_dir, "inventory"),
                                               _t(spark, data_dir, "warehouses"))
 
 
 def courier_candidates(spark, data_dir):
-    return CR.courier_candidates(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "couriers"))
+    return CR.courier_candidates(_orders(spark, data_dir), _t(spark, data_dir, "couriers"))
 
 
 def score_courier_candidates(spark, data_dir):
-    return CR.score_courier_candidates(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "couriers"))
+    return CR.score_courier_candidates(_orders(spark, data_dir), _t(spark, data_dir, "couriers"))
 
 
 def recommend_courier(spark, data_dir):
-    return CR.recommend_courier(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "couriers"))
+    return CR.recommend_courier(_orders(spark, data_dir), _t(spark, data_dir, "couriers"))
 
 
 def courier_recommendation_report(spark, data_dir):
-    return CR.courier_recommendation_report(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "couriers"))
+    return CR.courier_recommendation_report(_orders(spark, data_dir), _t(spark, data_dir, "couriers"))
 
 
 def predict_delay_risk(spark, data_dir):

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens import rules as R
-from latelens.functions.barrier import emit
 from latelens.functions.risk import courier_factors
-from latelens.functions.scoring import clamp100, level_from_score, promised_window, reasons, total
+from latelens.functions.scoring import clamp100, col, level_from_score, promised_window, reasons, total
 
 COURIER_FIELDS = ["courier_id", "courier_name", "region", "average_delivery_days", "on_time_rate",
                   "delay_rate", "cost_per_km"]
@@ -31,37 +30,45 @@ def with_courier_candidates(orders: DataFrame, couriers: DataFrame) -> DataFrame
     regional = (couriers.where(F.col("region") != R.NATIONAL)
                 .groupBy(F.col("region").alias("_courier_region"))
                 .agg(F.collect_list(struct).alias("_regional")))
-    national = couriers.where(F.col("region") == R.NATIONAL).select(F.collect_list(struct)).scalar()
-    everyone = couriers.select(F.collect_list(struct)).scalar()
+    # National couriers and every courier, as one scalar subquery computed once.
+    fallback = couriers.select(F.struct(
+        F.collect_list(F.when(F.col("region") == R.NATIONAL, struct)).alias("national"),
+        F.collect_list(struct).alias("everyone"))).scalar()
     j = orders.join(regional, orders["customer_region"] == regional["_courier_region"], "left")
-    base = F.when(F.col("_regional").isNull(), national).otherwise(F.concat(F.col("_regional"), national))
-    cands = (F.when(F.size(base) > 0, base).when(F.size(everyone) > 0, everyone)
+    j = j.withColumn("_fallback", fallback)
+    national, everyone = F.col("_fallback.national"), F.col("_fallback.everyone")
+    j = j.withColumn("_base", F.when(F.col("_regional").isNull(), national)
+                     .otherwise(F.concat(F.col("_regional"), national)))
+    cands = (F.when(F.size("_base") > 0, F.col("_base")).when(F.size(everyone) > 0, everyone)
              .otherwise(F.raise_error(F.lit(NO_COURIERS))))
-    return j.withColumn("_couriers", cands).drop("_courier_region", "_regional")
+    return j.withColumn("_couriers", cands).drop("_courier_region", "_regional", "_fallback", "_base")
 
 
-def courier_score_factors(c, customer_region: Column, window: Column):
-    return courier_factors(c["region"], customer_region, c["on_time_rate"], c["delay_rate"],
-                           c["average_delivery_days"], c["cost_per_km"], window)
+def courier_score_factors(c: str, customer_region: str = "customer_region", window: str = "_w"):
+    """Courier factors for a courier whose fields are reached through the SQL prefix c."""
+    return courier_factors(f"{c}region", customer_region, f"{c}on_time_rate", f"{c}delay_rate",
+                           f"{c}average_delivery_days", f"{c}cost_per_km", window)
 
 
-def best_courier(customer_region: Column, window: Column) -> Column:
-    """Highest clamped score wins; ties go to the smaller courier id."""
-    def rank(c):
-        score = clamp100(total(courier_score_factors(c, customer_region, window)))
-        return F.struct((-score).alias("k0"), c["courier_id"].alias("k1"), c.alias("c"))
-    return F.array_min(F.transform(F.col("_couriers"), rank))["c"]
+def best_courier(customer_region: str = "customer_region", window: str = "_w") -> Column:
+    """Highest clamped score among `_couriers` wins; ties go to the smaller courier id."""
+    score = clamp100(total(courier_score_factors("c.", customer_region, window)))
+    return col(f"array_min(transform(_couriers, c -> named_struct('k0', -{score}, 'k1', c.courier_id, "
+               f"'c', c))).c")
 
 
-def courier_result(c: Column, customer_region: Column, window: Column) -> Column:
-    fs = courier_score_factors(c, customer_region, window)
-    score = clamp100(total(fs))
-    return F.struct(*[c[f].alias(f) for f in COURIER_FIELDS], score.alias("score"),
-                    level_from_score(score).alias("level"), reasons(fs).alias("reason"))
+def with_courier_result(df: DataFrame, courier: str, out: str = "_cr") -> DataFrame:
+    """Add `out`, the chosen courier's fields, clamped score, level and reason."""
+    fs = courier_score_factors(f"{courier}.")
+    df = df.withColumns({"_c_score": col(clamp100(total(fs))), "_c_reason": col(reasons(fs))})
+    fields = ", ".join(f"'{f}', {courier}.{f}" for f in COURIER_FIELDS)
+    return df.withColumn(out, col(
+        f"named_struct({fields}, 'score', _c_score, 'level', {level_from_score('_c_score')}, "
+        f"'reason', _c_reason)")).drop("_c_score", "_c_reason")
 
 
 def _window_col() -> Column:
-    return promised_window(F.col("order_date"), F.col("promised_delivery_date"))
+    return col(promised_window())
 
 
 def courier_candidates(orders: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -77,20 +84,18 @@ def score_courier_candidates(orders: DataFrame, couriers: DataFrame) -> DataFram
     o = orders.select("order_id", "customer_region", _window_col().alias("w"))
     j = with_courier_candidates(o, couriers).select(
         "order_id", "customer_region", "w", F.explode("_couriers").alias("c"))
-    fs = courier_score_factors(F.col("c"), F.col("customer_region"), F.col("w"))
-    score = clamp100(total(fs))
+    fs = courier_score_factors("c.", "customer_region", "w")
+    j = j.withColumn("courier_score", col(clamp100(total(fs))))
     return j.select("order_id", F.col("c.courier_id").alias("courier_id"),
                     F.col("c.region").alias("courier_region"),
-                    F.col("w").alias("promised_delivery_window_days"),
-                    score.alias("courier_score"), level_from_score(score).alias("courier_risk_level"),
-                    reasons(fs).alias("courier_selection_reason"))
+                    F.col("w").alias("promised_delivery_window_days"), "courier_score",
+                    col(level_from_score("courier_score")).alias("courier_risk_level"),
+                    col(reasons(fs)).alias("courier_selection_reason"))
 
 
 def routed_couriers(orders: DataFrame, couriers: DataFrame) -> DataFrame:
     """Orders with their window `_w` and chosen courier result struct `_cr`."""
-    o = orders.withColumn("_w", _window_col())
-    j = with_courier_winners(o, couriers)
-    return emit(j, ["_best_c"], _cr=courier_result(F.col("_best_c"), F.col("customer_region"), F.col("_w")))
+    return with_courier_winners(orders.withColumn("_w", _window_col()), couriers)
 
 
 RECOMMEND_COURIER_COLUMNS = [
@@ -122,9 +127,9 @@ COURIER_KEY = ["customer_region", "_w"]
 
 
 def with_courier_winners(orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Orders (with `_w`) plus `_best_c`, chosen once per distinct (region, window)."""
+    """Orders (with `_w`) plus `_cr`, the chosen courier's result, decided once per (region, window)."""
     keys = orders.select(*COURIER_KEY).distinct()
-    win = with_courier_candidates(keys, couriers).select(
-        *COURIER_KEY, best_courier(F.col("customer_region"), F.col("_w")).alias("_best_c"))
+    win = with_courier_candidates(keys, couriers).select(*COURIER_KEY, best_courier().alias("_best_c"))
+    win = with_courier_result(win, "_best_c").select(*COURIER_KEY, "_cr")
     cond = [orders[c].eqNullSafe(win[c]) for c in COURIER_KEY]
-    return orders.join(win, cond, "left").select(orders["*"], "_best_c")
+    return orders.join(win, cond, "left").select(orders["*"], "_cr")

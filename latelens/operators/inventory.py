@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from latelens import rules as R
 from latelens.functions.risk import replenishment_status, stockout_risk
-from latelens.functions.scoring import risk_rank
+from latelens.functions.scoring import col, risk_rank
 
 
 def inventory_risk_report(inventory: DataFrame) -> DataFrame:
     """Every stock position with its stockout risk and replenishment status."""
-    a, s, r = F.col("available_quantity"), F.col("safety_stock_level"), F.col("reorder_point")
+    a, s, r = "available_quantity", "safety_stock_level", "reorder_point"
     return inventory.select("warehouse_id", "product_sku", "product_name", "available_quantity",
                             "safety_stock_level", "reorder_point",
-                            stockout_risk(a, s, r).alias("stockout_risk"),
-                            replenishment_status(a, s, r).alias("replenishment_status"))
+                            col(stockout_risk(a, s, r)).alias("stockout_risk"),
+                            col(replenishment_status(a, s, r)).alias("replenishment_status"))
 
 
 def labelled_counts(df: DataFrame, column: str, labels, label_name: str, count_name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def inventory_health_kpis(inv_risk: DataFrame) -> DataFrame:
 
 def top_at_risk_inventory(inv_risk: DataFrame, k: int = 10) -> DataFrame:
     """The k most urgent positions: worst risk, then least stock, then site and SKU."""
-    return (inv_risk.orderBy(risk_rank(F.col("stockout_risk")), F.asc_nulls_last("available_quantity"),
+    return (inv_risk.orderBy(col(risk_rank("stockout_risk")), F.asc_nulls_last("available_quantity"),
                              F.asc_nulls_last("warehouse_id"), F.asc_nulls_last("product_sku"))
             .limit(k))
 
@@ -68,7 +68,7 @@ def inventory_hotspot(inv_risk: DataFrame) -> DataFrame:
     site = per_site.select(F.min(F.struct((-F.col("n")).alias("k0"), F.col("warehouse_id").alias("k1"),
                                           F.col("n").alias("n"))).alias("s")).scalar()
     urgent = hot.select(F.min(F.struct(
-        risk_rank(F.col("stockout_risk")).alias("k0"), F.col("available_quantity").alias("k1"),
+        col(risk_rank("stockout_risk")).alias("k0"), F.col("available_quantity").alias("k1"),
         F.col("warehouse_id").alias("k2"), F.col("product_sku").alias("k3"),
         F.col("product_name").alias("product_name"), F.col("stockout_risk").alias("stockout_risk"))
     ).alias("u")).scalar()

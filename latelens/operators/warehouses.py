@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latelens.functions.barrier import emit
 from latelens.functions.risk import stockout_risk, warehouse_factors
-from latelens.functions.scoring import clamp100, level_from_score, reasons, total
+from latelens.functions.scoring import clamp100, col, level_from_score, reasons, total
 
 SITE_COLUMNS = ["warehouse_name", "city", "region", "max_daily_capacity", "current_daily_load",
                 "utilization_rate"]
@@ -34,9 +33,8 @@ def stock_positions(inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Inventory rows with their site attributes (null for an unknown site) and stockout risk."""
     sites = warehouses.select("warehouse_id", *SITE_COLUMNS)
     return (inventory.join(sites, "warehouse_id", "left")
-            .withColumn("stockout_risk", stockout_risk(F.col("available_quantity"),
-                                                       F.col("safety_stock_level"),
-                                                       F.col("reorder_point"))))
+            .withColumn("stockout_risk", col(stockout_risk("available_quantity", "safety_stock_level",
+                                                           "reorder_point"))))
 
 
 def available_warehouses(orders: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -55,12 +53,13 @@ def warehouse_candidates(orders: DataFrame, inventory: DataFrame, warehouses: Da
         "order_id", "product_sku", "quantity", *POSITION_FIELDS, *SITE_COLUMNS)
 
 
-def _site_factors(site_region, customer_region, available, quantity, safety, reorder,
-                  utilization, load, capacity):
-    remaining = available - quantity
-    risk = stockout_risk(available, safety, reorder)
-    return warehouse_factors(site_region, customer_region, remaining, safety, utilization,
-                             load, capacity, risk)
+def _site_factors(p: str, customer_region: str = "customer_region", quantity: str = "quantity"):
+    """Site factors for a position whose fields are reached through the SQL prefix p
+    (``""`` for plain columns, ``"site."`` for a struct, ``"p."`` for a lambda variable)."""
+    risk = stockout_risk(f"{p}available_quantity", f"{p}safety_stock_level", f"{p}reorder_point")
+    return warehouse_factors(f"{p}region", customer_region, f"({p}available_quantity - {quantity})",
+                             f"{p}safety_stock_level", f"{p}utilization_rate", f"{p}current_daily_load",
+                             f"{p}max_daily_capacity", risk)
 
 
 def score_warehouse_candidates(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -69,18 +68,15 @@ def score_warehouse_candidates(orders: DataFrame, inventory: DataFrame, warehous
             .join(inventory.select("product_sku", *POSITION_FIELDS), "product_sku", "inner")
             .where(F.col("available_quantity") >= F.col("quantity"))
             .join(warehouses.select("warehouse_id", *SITE_COLUMNS), "warehouse_id", "left"))
-    fs = _site_factors(F.col("region"), F.col("customer_region"), F.col("available_quantity"),
-                       F.col("quantity"), F.col("safety_stock_level"), F.col("reorder_point"),
-                       F.col("utilization_rate"), F.col("current_daily_load"),
-                       F.col("max_daily_capacity"))
+    fs = _site_factors("")
     score = clamp100(total(fs))
+    cand = cand.withColumn("selection_score", col(score))
     return cand.select(
         "order_id", "warehouse_id", F.col("region").alias("warehouse_region"), "available_quantity",
         (F.col("available_quantity") - F.col("quantity")).alias("remaining_stock_after_order"),
-        stockout_risk(F.col("available_quantity"), F.col("safety_stock_level"),
-                      F.col("reorder_point")).alias("stockout_risk"),
-        score.alias("selection_score"), level_from_score(score).alias("selection_risk_level"),
-        reasons(fs).alias("selection_reason"))
+        col(stockout_risk("available_quantity", "safety_stock_level", "reorder_point")).alias("stockout_risk"),
+        "selection_score", col(level_from_score("selection_score")).alias("selection_risk_level"),
+        col(reasons(fs)).alias("selection_reason"))
 
 
 # ------------------------------------------------------------------ chosen site per order
@@ -93,24 +89,17 @@ def positions_by_sku(inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*fields)).alias("_positions"))
 
 
-def _qualifying(quantity: Column) -> Column:
-    return F.filter(F.col("_positions"), lambda p: p["available_quantity"] >= quantity)
-
-
-def best_site(customer_region: Column, quantity: Column) -> Column:
-    """Winning position among qualifying ones, or null.
+def best_site(customer_region: str = "customer_region", quantity: str = "quantity") -> Column:
+    """Winning position among the qualifying ones in `_positions`, or null.
 
     Highest clamped score wins; ties go to the smaller warehouse id, then more
     stock, then less safety stock, then a lower reorder point.
     """
-    def rank(p):
-        fs = _site_factors(p["region"], customer_region, p["available_quantity"], quantity,
-                           p["safety_stock_level"], p["reorder_point"], p["utilization_rate"],
-                           p["current_daily_load"], p["max_daily_capacity"])
-        return F.struct((-clamp100(total(fs))).alias("k0"), p["warehouse_id"].alias("k1"),
-                        (-p["available_quantity"]).alias("k2"), p["safety_stock_level"].alias("k3"),
-                        p["reorder_point"].alias("k4"), p.alias("pos"))
-    return F.array_min(F.transform(_qualifying(quantity), rank))["pos"]
+    score = clamp100(total(_site_factors("p.", customer_region, quantity)))
+    return col(
+        f"array_min(transform(filter(_positions, p -> p.available_quantity >= {quantity}), "
+        f"p -> named_struct('k0', -{score}, 'k1', p.warehouse_id, 'k2', -p.available_quantity, "
+        f"'k3', p.safety_stock_level, 'k4', p.reorder_point, 'pos', p))).pos")
 
 
 def with_site_choice(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -119,48 +108,52 @@ def with_site_choice(orders: DataFrame, inventory: DataFrame, warehouses: DataFr
     return orders.join(arrays, orders["product_sku"] == arrays["_pos_sku"], "left").drop("_pos_sku")
 
 
-def site_result(site: Column, customer_region: Column, quantity: Column, sku_known: Column) -> Column:
-    """Report fields of the chosen site as a struct; the no-site form when site is null."""
-    fs = _site_factors(site["region"], customer_region, site["available_quantity"], quantity,
-                       site["safety_stock_level"], site["reorder_point"], site["utilization_rate"],
-                       site["current_daily_load"], site["max_daily_capacity"])
-    has = site.isNotNull()
-    score = F.when(has, clamp100(total(fs))).otherwise(F.lit(0).cast("bigint"))
-    return F.struct(
-        site["warehouse_id"].alias("warehouse_id"),
-        site["warehouse_name"].alias("warehouse_name"),
-        site["region"].alias("region"),
-        site["city"].alias("city"),
-        site["utilization_rate"].alias("utilization_rate"),
-        site["available_quantity"].alias("available_quantity"),
-        (site["available_quantity"] - quantity).alias("remaining"),
-        F.when(has, site["stockout_risk"]).otherwise(F.lit("Critical")).alias("stockout_risk"),
-        score.alias("score"),
-        F.when(has, level_from_score(score)).otherwise(F.lit("Critical")).alias("level"),
-        F.when(has, reasons(fs)).when(sku_known, F.lit(NO_STOCK_REASON))
-         .otherwise(F.lit(NO_SKU_REASON)).alias("reason"),
-        has.alias("can_fulfill"),
-    )
+def with_site_result(df: DataFrame, site: str, sku_known: str, out: str = "_wh") -> DataFrame:
+    """Add `out`, the report fields of the chosen site (the no-site form when it is null).
+
+    The score and reason are computed once as plain columns and the struct is
+    built from them, so the places that read the score never re-evaluate the
+    factor rules.
+    """
+    fs = _site_factors(f"{site}.")
+    has = f"{site} IS NOT NULL"
+    df = df.withColumns({
+        "_s_score": col(f"CASE WHEN {has} THEN {clamp100(total(fs))} ELSE CAST(0 AS BIGINT) END"),
+        "_s_reason": col(f"CASE WHEN {has} THEN {reasons(fs)} WHEN {sku_known} THEN '{NO_STOCK_REASON}' "
+                         f"ELSE '{NO_SKU_REASON}' END"),
+    })
+    return df.withColumn(out, col(
+        f"named_struct('warehouse_id', {site}.warehouse_id, 'warehouse_name', {site}.warehouse_name, "
+        f"'region', {site}.region, 'city', {site}.city, 'utilization_rate', {site}.utilization_rate, "
+        f"'available_quantity', {site}.available_quantity, "
+        f"'remaining', {site}.available_quantity - quantity, "
+        f"'stockout_risk', CASE WHEN {has} THEN {site}.stockout_risk ELSE 'Critical' END, "
+        f"'score', _s_score, "
+        f"'level', CASE WHEN {has} THEN {level_from_score('_s_score')} ELSE 'Critical' END, "
+        f"'reason', _s_reason, 'can_fulfill', {has})"
+    )).drop("_s_score", "_s_reason")
 
 
 def check_inventory(orders: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per order row: can any position fill it, how many, and the lowest-risk one."""
+    """Per order row: can any position fill it, how many, and the lowest-risk one.
+
+    Decided once per distinct (SKU, quantity) and joined back, like the site choice.
+    """
     arrays = inventory.select(
         F.col("product_sku").alias("_pos_sku"), *POSITION_FIELDS,
-        stockout_risk(F.col("available_quantity"), F.col("safety_stock_level"),
-                      F.col("reorder_point")).alias("stockout_risk"),
+        col(stockout_risk("available_quantity", "safety_stock_level", "reorder_point")).alias("stockout_risk"),
     ).groupBy("_pos_sku").agg(F.collect_list(F.struct(*POSITION_FIELDS, "stockout_risk")).alias("_positions"))
+    keys = orders.select("product_sku", "quantity").distinct()
+    k = keys.join(arrays, keys["product_sku"] == arrays["_pos_sku"], "left")
+    rank = ("CASE p.stockout_risk WHEN 'Low' THEN 4 WHEN 'Medium' THEN 3 WHEN 'High' THEN 2 ELSE 1 END")
+    k = k.select("product_sku", "quantity", F.col("_positions").isNull().alias("_unknown"), col(
+        "filter(_positions, p -> p.available_quantity >= quantity)").alias("_q"))
+    k = k.select("product_sku", "quantity", "_unknown",
+                 F.coalesce(F.size("_q"), F.lit(0)).cast("bigint").alias("_n"),
+                 col(f"array_min(transform(_q, p -> named_struct('k0', -{rank}, 'k1', p.warehouse_id, "
+                     f"'k2', -p.available_quantity, 'pos', p))).pos").alias("_best"))
     o = orders.select("order_id", "product_sku", "quantity")
-    j = o.join(arrays, o["product_sku"] == arrays["_pos_sku"], "left")
-    q = _qualifying(F.col("quantity"))
-    # lowest risk first: Low 4 .. Critical 1, so order by the negated rank
-    rank = F.transform(q, lambda p: F.struct(
-        (-(F.when(p["stockout_risk"] == "Low", 4).when(p["stockout_risk"] == "Medium", 3)
-           .when(p["stockout_risk"] == "High", 2).otherwise(1))).alias("k0"),
-        p["warehouse_id"].alias("k1"), (-p["available_quantity"]).alias("k2"), p.alias("pos")))
-    j = j.select("*", F.inline(F.array(F.struct(
-        F.coalesce(F.size(q), F.lit(0)).cast("bigint").alias("_n"),
-        F.array_min(rank)["pos"].alias("_best")))))
+    j = o.join(k, ["product_sku", "quantity"], "left")
     n, best = F.col("_n"), F.col("_best")
     return j.select(
         "order_id", "product_sku", F.col("quantity").alias("requested_quantity"),
@@ -169,16 +162,13 @@ def check_inventory(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         best["available_quantity"].alias("best_inventory_available_quantity"),
         F.coalesce(best["stockout_risk"], F.lit("Critical")).alias("lowest_stockout_risk"),
         F.when(n > 0, F.lit("Stock available at one or more sites"))
-         .when(F.col("_positions").isNull(), F.lit("SKU not found in inventory"))
+         .when(F.col("_unknown"), F.lit("SKU not found in inventory"))
          .otherwise(F.lit("SKU in inventory but no site holds enough stock")).alias("message"))
 
 
 def routed_sites(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Orders plus `_wh`, the chosen-site result struct."""
-    region, qty = F.col("customer_region"), F.col("quantity")
-    o = with_site_winners(orders, inventory, warehouses)
-    return emit(o, ["_best_site", "_sku_known"],
-                _wh=site_result(F.col("_best_site"), region, qty, F.col("_sku_known")))
+    return with_site_winners(orders, inventory, warehouses)
 
 
 RECOMMEND_SITE_COLUMNS = [
@@ -231,22 +221,27 @@ def site_winners(keys: DataFrame, inventory: DataFrame, warehouses: DataFrame) -
     fields = POSITION_FIELDS + SITE_COLUMNS + ["stockout_risk"]
     p = pos.select(F.col("product_sku").alias("_sku"), F.struct(*fields).alias("_p"))
     pairs = keys.join(p, keys["product_sku"] == p["_sku"], "left")
-    qualifies = F.coalesce(F.col("_p.available_quantity") >= F.col("quantity"), F.lit(False))
-    fs = _site_factors(F.col("_p.region"), F.col("customer_region"), F.col("_p.available_quantity"),
-                       F.col("quantity"), F.col("_p.safety_stock_level"), F.col("_p.reorder_point"),
-                       F.col("_p.utilization_rate"), F.col("_p.current_daily_load"),
-                       F.col("_p.max_daily_capacity"))
+    pairs = pairs.withColumns({
+        "_q": col("coalesce(_p.available_quantity >= quantity, false)"),
+        "_score": col(clamp100(total(_site_factors("_p.")))),
+    })
     w = Window.partitionBy(*SITE_KEY).orderBy(
-        F.desc(qualifies), F.desc(clamp100(total(fs))), F.asc("_p.warehouse_id"),
-        F.desc("_p.available_quantity"), F.asc("_p.safety_stock_level"), F.asc("_p.reorder_point"))
-    top = pairs.withColumn("_q", qualifies).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+        F.desc("_q"), F.desc("_score"), F.asc("_p.warehouse_id"), F.desc("_p.available_quantity"),
+        F.asc("_p.safety_stock_level"), F.asc("_p.reorder_point"))
+    top = pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return top.select(*SITE_KEY, F.col("_sku").isNotNull().alias("_sku_known"),
                       F.when(F.col("_q"), F.col("_p")).alias("_best_site"))
 
 
 def with_site_winners(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Orders plus `_best_site` and `_sku_known`, chosen once per distinct key."""
+    """Orders plus `_wh`, the chosen-site result, decided and described once per distinct key.
+
+    Everything about the chosen site (score, level, reason) depends only on the
+    key, so it is computed on the distinct keys and joined back; per order row
+    only the join remains.
+    """
     keys = orders.select(*SITE_KEY).distinct()
-    win = site_winners(keys, inventory, warehouses)
+    win = with_site_result(site_winners(keys, inventory, warehouses), "_best_site", "_sku_known")
+    win = win.select(*SITE_KEY, "_wh")
     cond = [orders[c].eqNullSafe(win[c]) for c in SITE_KEY]
-    return orders.join(win, cond, "left").select(orders["*"], "_best_site", "_sku_known")
+    return orders.join(win, cond, "left").select(orders["*"], "_wh")

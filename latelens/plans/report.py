@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from latelens.functions.barrier import emit
 from latelens.functions.risk import (delay_factors, exception_cascade, exception_priority,
                                      recommended_action)
-from latelens.functions.scoring import category_from_delay, clamp100, promised_window, reasons, total
-from latelens.operators.couriers import (best_courier, courier_result, with_courier_candidates,
+from latelens.functions.scoring import category_from_delay, clamp100, col, promised_window, reasons, total
+from latelens.operators.couriers import (best_courier, with_courier_candidates, with_courier_result,
                                          with_courier_winners)
-from latelens.operators.warehouses import best_site, site_result, with_site_choice, with_site_winners
+from latelens.operators.warehouses import (best_site, with_site_choice, with_site_result,
+                                           with_site_winners)
 from latelens.schemas import DELAY_REPORT_COLUMNS, ORDER_FIELDS, REPORT_COLUMNS
 
 ORDER_COLUMN_NAMES = [n for n, _ in ORDER_FIELDS]
@@ -35,34 +36,28 @@ def route_orders(orders: DataFrame, warehouses: DataFrame, inventory: DataFrame,
     a stream has no finite key set, so it chooses inside each row against the
     per-SKU and per-region candidate arrays.  Both use the same scoring rules.
     """
-    o = orders.withColumn("_w", promised_window(F.col("order_date"), F.col("promised_delivery_date")))
-    region, qty, w = F.col("customer_region"), F.col("quantity"), F.col("_w")
-    if orders.isStreaming:
-        o = with_site_choice(o, inventory, warehouses)
-        o = with_courier_candidates(o, couriers)
-        o = emit(o, ["_positions", "_couriers"],
-                 _best_site=best_site(region, qty),
-                 _sku_known=F.col("_positions").isNotNull(),
-                 _best_c=best_courier(region, w))
-    else:
-        o = with_courier_winners(with_site_winners(o, inventory, warehouses), couriers)
-    return emit(o, ["_best_site", "_sku_known", "_best_c"],
-                _wh=site_result(F.col("_best_site"), region, qty, F.col("_sku_known")),
-                _cr=courier_result(F.col("_best_c"), region, w))
+    o = orders.withColumn("_w", col(promised_window()))
+    if not orders.isStreaming:
+        return with_courier_winners(with_site_winners(o, inventory, warehouses), couriers)
+    o = with_site_choice(o, inventory, warehouses)
+    o = with_courier_candidates(o, couriers)
+    o = emit(o, ["_positions", "_couriers"], _best_site=best_site(),
+             _sku_known=F.col("_positions").isNotNull(), _best_c=best_courier())
+    o = with_site_result(o, "_best_site", "_sku_known")
+    return with_courier_result(o, "_best_c").drop("_best_site", "_sku_known", "_best_c")
 
 
 def score_delay(routed: DataFrame) -> DataFrame:
     """Add `_dl`: delay score, category, explanation and recommended action."""
-    wh, cr = F.col("_wh"), F.col("_cr")
-    fs = delay_factors(wh["utilization_rate"], cr["delay_rate"], F.col("_w"),
-                       cr["average_delivery_days"], wh["region"], F.col("customer_region"),
-                       wh["stockout_risk"], wh["level"], cr["level"], F.col("customer_tier"))
-    d = emit(routed, [], _dscore=clamp100(total(fs)), _dexpl=reasons(fs))
-    d = d.withColumn("_dcat", category_from_delay(F.col("_dscore")))
-    return emit(d, ["_dscore", "_dexpl", "_dcat"], _dl=F.struct(
-        F.col("_dscore").alias("score"), F.col("_dcat").alias("category"),
-        F.col("_dexpl").alias("explanation"),
-        recommended_action(F.col("_dcat"), F.col("customer_tier")).alias("action")))
+    fs = delay_factors("_wh.utilization_rate", "_cr.delay_rate", "_w", "_cr.average_delivery_days",
+                       "_wh.region", "customer_region", "_wh.stockout_risk", "_wh.level", "_cr.level",
+                       "customer_tier")
+    d = routed.withColumns({"_dscore": col(clamp100(total(fs))), "_dexpl": col(reasons(fs))})
+    d = d.withColumn("_dcat", col(category_from_delay("_dscore")))
+    d = d.withColumn("_dl", col(
+        "named_struct('score', _dscore, 'category', _dcat, 'explanation', _dexpl, "
+        f"'action', {recommended_action('_dcat', 'customer_tier')})"))
+    return d.drop("_dscore", "_dexpl", "_dcat")
 
 
 def classify(scored: DataFrame, shortage_aware: bool) -> DataFrame:
@@ -72,13 +67,11 @@ def classify(scored: DataFrame, shortage_aware: bool) -> DataFrame:
     as a stockout); the single-order analysis and the stream are shortage aware
     and report it as an Inventory Shortage.
     """
-    wh, cr, dl = F.col("_wh"), F.col("_cr"), F.col("_dl")
-    can_fulfill = wh["can_fulfill"] if shortage_aware else F.lit(True)
-    c = scored.withColumn("_ex", exception_cascade(
-        can_fulfill, wh["stockout_risk"], wh["utilization_rate"], wh["level"], cr["delay_rate"],
-        cr["level"], F.col("_w"), dl["category"], dl["score"], F.col("customer_tier"),
-        F.col("order_value")))
-    return c.withColumn("_prio", exception_priority(F.col("_ex")["exception_type"], dl["category"]))
+    can_fulfill = "_wh.can_fulfill" if shortage_aware else "true"
+    c = scored.withColumn("_ex", col(exception_cascade(
+        can_fulfill, "_wh.stockout_risk", "_wh.utilization_rate", "_wh.level", "_cr.delay_rate",
+        "_cr.level", "_w", "_dl.category", "_dl.score", "customer_tier", "order_value")))
+    return c.withColumn("_prio", col(exception_priority("_ex.exception_type", "_dl.category")))
 
 
 def _report_columns() -> list[Column]:

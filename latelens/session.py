@@ -14,6 +14,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Rule scoring is CPU-heavy per row, so small shuffles should still spread
+    # over the cores instead of being packed into one 1 MB task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Per-key winner tables are broadcast when their measured size allows.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 
@@ -69,3 +74,16 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Repartition a scan only when it has fewer partitions than the cluster has cores.
+
+    A small file with few row groups is read by one or two tasks; the
+    per-row rule scoring after it would then use only those cores.  Large
+    inputs already have many splits and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latelens.functions.risk import exception_cascade, exception_priority, stockout_risk
+from latelens.functions.scoring import col
 from latelens.operators import couriers as CR
 from latelens.operators import inventory as INV
 from latelens.operators import kpis as K
@@ -18,7 +19,7 @@ from tests.fixtures import COURIERS, DAY, INVENTORY, WAREHOUSES, frames, order_r
 def test_stockout_boundaries(spark):
     rows = [(a, 10, 20) for a in (10, 11, 20, 21, 25, 26)] + [(None, 10, 20)]
     df = spark.createDataFrame(rows, "a bigint, s bigint, r bigint")
-    got = [r[0] for r in df.select(stockout_risk(F.col("a"), F.col("s"), F.col("r"))).collect()]
+    got = [r[0] for r in df.select(col(stockout_risk("a", "s", "r"))).collect()]
     assert got == ["Critical", "High", "High", "Medium", "Medium", "Low", "Low"]
 
 
@@ -112,9 +113,9 @@ def test_rule_eleven_directly(spark):
     df = spark.createDataFrame([(True, "Low", 50.0, "Low", 5.0, "Low", 3, "High", 65, "Bronze", 50000.0)],
                                "cf boolean, sr string, u double, sel string, dr double, cr string, w int, "
                                "cat string, score int, tier string, v double")
-    ex = exception_cascade(*[F.col(c) for c in df.columns])
-    r = df.select(ex.alias("e")).select("e.*", exception_priority(F.col("e.exception_type"),
-                                                                  F.lit("High")).alias("p")).collect()[0]
+    ex = col(exception_cascade(*df.columns))
+    r = df.select(ex.alias("e")).select("e.*", col(exception_priority("e.exception_type",
+                                                                      "'High'")).alias("p")).collect()[0]
     assert r.exception_type == "High Value Customer Risk" and r.p == "P1"
 
 
@@ -126,7 +127,7 @@ def test_priority_table(spark):
                 "Low": ["P2", "P2", "P2", "P3", "P3", "P3", "P3", "P4"]}
     rows = [(t, c) for c in expected for t in types]
     df = spark.createDataFrame(rows, "t string, c string")
-    got = [r[0] for r in df.select(exception_priority(F.col("t"), F.col("c"))).collect()]
+    got = [r[0] for r in df.select(col(exception_priority("t", "c"))).collect()]
     assert got == [p for c in expected for p in expected[c]]
 
 
