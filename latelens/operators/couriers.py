@@ -126,9 +126,10 @@ def courier_recommendation_report(orders: DataFrame, couriers: DataFrame) -> Dat
 COURIER_KEY = ["customer_region", "_w"]
 
 
-def with_courier_winners(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+def with_courier_winners(orders: DataFrame, couriers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Orders (with `_w`) plus `_cr`, the chosen courier's result, decided once per (region, window)."""
-    keys = orders.select(*COURIER_KEY).distinct()
+    if keys is None:
+        keys = orders.select(*COURIER_KEY).distinct()
     win = with_courier_candidates(keys, couriers).select(*COURIER_KEY, best_courier().alias("_best_c"))
     win = with_courier_result(win, "_best_c").select(*COURIER_KEY, "_cr")
     cond = [orders[c].eqNullSafe(win[c]) for c in COURIER_KEY]

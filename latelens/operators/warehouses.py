@@ -233,14 +233,17 @@ def site_winners(keys: DataFrame, inventory: DataFrame, warehouses: DataFrame) -
                       F.when(F.col("_q"), F.col("_p")).alias("_best_site"))
 
 
-def with_site_winners(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
+def with_site_winners(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame,
+                      keys: DataFrame | None = None) -> DataFrame:
     """Orders plus `_wh`, the chosen-site result, decided and described once per distinct key.
 
     Everything about the chosen site (score, level, reason) depends only on the
     key, so it is computed on the distinct keys and joined back; per order row
-    only the join remains.
+    only the join remains.  `keys` may be given when the caller already holds a
+    distinct key table (for example one shared with the courier choice).
     """
-    keys = orders.select(*SITE_KEY).distinct()
+    if keys is None:
+        keys = orders.select(*SITE_KEY).distinct()
     win = with_site_result(site_winners(keys, inventory, warehouses), "_best_site", "_sku_known")
     win = win.select(*SITE_KEY, "_wh")
     cond = [orders[c].eqNullSafe(win[c]) for c in SITE_KEY]

@@ -19,9 +19,9 @@ from latelens.functions.barrier import emit
 from latelens.functions.risk import (delay_factors, exception_cascade, exception_priority,
                                      recommended_action)
 from latelens.functions.scoring import category_from_delay, clamp100, col, promised_window, reasons, total
-from latelens.operators.couriers import (best_courier, with_courier_candidates, with_courier_result,
-                                         with_courier_winners)
-from latelens.operators.warehouses import (best_site, with_site_choice, with_site_result,
+from latelens.operators.couriers import (COURIER_KEY, best_courier, with_courier_candidates,
+                                         with_courier_result, with_courier_winners)
+from latelens.operators.warehouses import (SITE_KEY, best_site, with_site_choice, with_site_result,
                                            with_site_winners)
 from latelens.schemas import DELAY_REPORT_COLUMNS, ORDER_FIELDS, REPORT_COLUMNS
 
@@ -38,7 +38,10 @@ def route_orders(orders: DataFrame, warehouses: DataFrame, inventory: DataFrame,
     """
     o = orders.withColumn("_w", col(promised_window()))
     if not orders.isStreaming:
-        return with_courier_winners(with_site_winners(o, inventory, warehouses), couriers)
+        # One pass over the orders yields both key tables; the shuffle is reused by both.
+        keys = o.select(*SITE_KEY, "_w").distinct()
+        o = with_site_winners(o, inventory, warehouses, keys.select(*SITE_KEY).distinct())
+        return with_courier_winners(o, couriers, keys.select(*COURIER_KEY).distinct())
     o = with_site_choice(o, inventory, warehouses)
     o = with_courier_candidates(o, couriers)
     o = emit(o, ["_positions", "_couriers"], _best_site=best_site(),

@@ -1,6 +1,6 @@
 """Labels and thresholds of the scoring rules, kept in one place.
 
-The label strings are part of the output contract: downstream dashboards and
+The label strings are part of every output: downstream dashboards and
 filters compare them exactly.
 """
 
