@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelens import rules as R
+from latelens.functions.joins import join_lookup
 from latelens.functions.risk import courier_factors
 from latelens.functions.scoring import clamp100, col, level_from_score, promised_window, reasons, total
 
@@ -132,5 +133,4 @@ def with_courier_winners(orders: DataFrame, couriers: DataFrame, keys: DataFrame
         keys = orders.select(*COURIER_KEY).distinct()
     win = with_courier_candidates(keys, couriers).select(*COURIER_KEY, best_courier().alias("_best_c"))
     win = with_courier_result(win, "_best_c").select(*COURIER_KEY, "_cr")
-    cond = [orders[c].eqNullSafe(win[c]) for c in COURIER_KEY]
-    return orders.join(win, cond, "left").select(orders["*"], "_cr")
+    return join_lookup(orders, win, COURIER_KEY)

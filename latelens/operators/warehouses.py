@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latelens.functions.joins import join_lookup
 from latelens.functions.risk import stockout_risk, warehouse_factors
 from latelens.functions.scoring import clamp100, col, level_from_score, reasons, total
 
@@ -153,7 +154,7 @@ def check_inventory(orders: DataFrame, inventory: DataFrame) -> DataFrame:
                  col(f"array_min(transform(_q, p -> named_struct('k0', -{rank}, 'k1', p.warehouse_id, "
                      f"'k2', -p.available_quantity, 'pos', p))).pos").alias("_best"))
     o = orders.select("order_id", "product_sku", "quantity")
-    j = o.join(k, ["product_sku", "quantity"], "left")
+    j = join_lookup(o, k, ["product_sku", "quantity"])
     n, best = F.col("_n"), F.col("_best")
     return j.select(
         "order_id", "product_sku", F.col("quantity").alias("requested_quantity"),
@@ -245,6 +246,4 @@ def with_site_winners(orders: DataFrame, inventory: DataFrame, warehouses: DataF
     if keys is None:
         keys = orders.select(*SITE_KEY).distinct()
     win = with_site_result(site_winners(keys, inventory, warehouses), "_best_site", "_sku_known")
-    win = win.select(*SITE_KEY, "_wh")
-    cond = [orders[c].eqNullSafe(win[c]) for c in SITE_KEY]
-    return orders.join(win, cond, "left").select(orders["*"], "_wh")
+    return join_lookup(orders, win.select(*SITE_KEY, "_wh"), SITE_KEY)
