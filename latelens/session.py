@@ -72,8 +72,13 @@ def materialize(df):
     Used where a small intermediate result is read several times; a lost
     executor then re-reads the checkpoint instead of recomputing the plan.
     """
+    from pyspark import StorageLevel
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs its input again unless it is cached.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def spread(df):

@@ -38,8 +38,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one logistics table by name; an unknown name or missing table raises."""
     if name not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLE_SCHEMAS)}")
-    # spark.read raises PATH_NOT_FOUND at analysis time when the table is absent.
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    # Parquet matches a supplied schema to the file's columns by name, so no
+    # inference job is needed; spark.read raises PATH_NOT_FOUND when the table is absent.
+    return conform(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
 
 
 def load_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
