@@ -372,3 +372,7 @@ def late_delivery_model(spark, data_dir):
     orders, wh, inv, cr = _four(spark, data_dir)
     history = _t(spark, data_dir, "delivery_history")
     return LM.late_delivery_model(history, orders, wh, cr, RP.exception_report(orders, wh, inv, cr))
+
+
+def courier_risk_calibration(spark, data_dir):
+    return H.courier_risk_calibration(_report(spark, data_dir), _t(spark, data_dir, "delivery_history"))
