@@ -50,9 +50,14 @@ def _report(spark, data_dir) -> DataFrame:
     return RP.exception_report(*_four(spark, data_dir))
 
 
+# Bumped whenever the layout or schema of persisted outputs changes, so stream
+# checkpoints and reusable exports written by an older layout are never mixed in.
+OUTPUT_LAYOUT = "v1"
+
+
 def _out(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{tag}"
+    return f"{output_root(spark)}/{job}-{OUTPUT_LAYOUT}/{tag}"
 
 
 # ------------------------------------------------------------------ tables and sinks
