@@ -24,6 +24,7 @@ from latelens.operators.couriers import (COURIER_KEY, best_courier, with_courier
 from latelens.operators.warehouses import (SITE_KEY, best_site, with_site_choice, with_site_result,
                                            with_site_winners)
 from latelens.schemas import DELAY_REPORT_COLUMNS, ORDER_FIELDS, REPORT_COLUMNS
+from latelens.session import materialize
 
 ORDER_COLUMN_NAMES = [n for n, _ in ORDER_FIELDS]
 
@@ -38,8 +39,9 @@ def route_orders(orders: DataFrame, warehouses: DataFrame, inventory: DataFrame,
     """
     o = orders.withColumn("_w", col(promised_window()))
     if not orders.isStreaming:
-        # One pass over the orders yields both key tables; the shuffle is reused by both.
-        keys = o.select(*SITE_KEY, "_w").distinct()
+        # One pass over the orders yields both key tables; it is checkpointed once, so
+        # the two lookup computations read the small key table instead of the orders.
+        keys = materialize(o.select(*SITE_KEY, "_w").distinct())
         o = with_site_winners(o, inventory, warehouses, keys.select(*SITE_KEY).distinct())
         return with_courier_winners(o, couriers, keys.select(*COURIER_KEY).distinct())
     o = with_site_choice(o, inventory, warehouses)
