@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Per-key winner tables are broadcast when their measured size allows.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Let Spark delete the checkpoint files of small lookup tables it wrote in
+    # this application once they are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
