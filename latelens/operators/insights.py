@@ -81,7 +81,8 @@ def leader(df: DataFrame, metric: str, key: str, *carry: str) -> Column:
     """Scalar struct of the row with the largest metric (ties: smaller key; nulls last)."""
     m = F.col(metric)
     order = F.struct(m.isNull().alias("_null"), (-m).alias("_neg"), F.col(key).isNull().alias("_knull"),
-                     F.col(key).alias("_key"), *[F.col(c).alias(c) for c in {metric, key, *carry}])
+                     F.col(key).alias("_key"),
+                     *[F.col(c).alias(c) for c in dict.fromkeys((metric, key, *carry))])
     return df.select(F.min(order).alias("l")).scalar()
 
 
