@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latelens.llm.bpe import tokenizer_file
 from latelens.llm.contamination import find_contamination
+from latelens.llm.encoding import decode_texts, encode_texts
 from latelens.llm.fingerprints import near_duplicates
 from latelens.llm.lines import drop_repeated_lines
+from latelens.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +32,16 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts of each document before and after line deduplication, with a digest of what is left."""
     left = drop_repeated_lines(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it is longer than 1,024 tokens."""
+    return count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    path = tokenizer_file("word_bpe_49k.json")
+    back = decode_texts(encode_texts(table(spark, data_dir, "documents"), path), path)
+    return back.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
