@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,13 @@ def _digest(key: bytes) -> bytes:
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        min_documents: int = 2, min_chars: int = 10) -> DataFrame:
+                        min_documents: int = 2, min_chars: int = 10, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every line found in `min_documents` documents or more, except where it first occurs.
 
     Lines are compared by line_key(); keys under `min_chars` characters always stay.  A frequent
     line stays in the document with the smallest id that holds it (with all its repeats there).
-    Returns the id, the remaining `text` with its lines in their old order, and the line counts
-    `n_lines` and `n_dropped`.
+    Returns the id, the remaining `text` with its lines in their old order, the line counts
+    `n_lines` and `n_dropped`, and the columns named in `carry` as they were.
 
     A null or empty text is one empty line and comes back as an empty text.  Rows with the same id
     count as one document; a row whose id is null keeps all its lines.
@@ -41,7 +41,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     counted by partial aggregates, and the documents that hold it are found by a join that can be
     split.  The texts move once, to meet the short list of their lines to drop.
     """
-    table = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    table = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+                        F.struct(F.lit(None).cast("int").alias("_"), *carry).alias("carried"))
     id_type = table.schema["id"].dataType
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +59,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                  pa.array(pair[:, 1].copy())], names=["id", "high", "low"])
 
     fields = [T.StructField("id", id_type), T.StructField("high", T.LongType()), T.StructField("low", T.LongType())]
-    lines = table.where("id is not null").mapInArrow(hashed, T.StructType(fields))
+    lines = table.where("id is not null").select("id", "text").mapInArrow(hashed, T.StructType(fields))
     frequent = (lines.distinct().groupBy("high", "low")
                 .agg(F.count("*").alias("documents"), F.min("id").alias("keeper"))
                 .where(F.col("documents") >= min_documents).select("high", "low", "keeper"))
@@ -79,9 +80,11 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                 texts.append(text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())],
-                names=[id_column, "text", "n_lines", "n_dropped"])
+                 pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), batch.column("carried")],
+                names=[id_column, "text", "n_lines", "n_dropped", "carried"])
 
     out = [T.StructField(id_column, id_type), T.StructField("text", T.StringType()),
-           T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
-    return table.join(drops, "id", "left").mapInArrow(rebuilt, T.StructType(out))
+           T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()),
+           table.schema["carried"]]
+    left = table.join(drops, "id", "left").mapInArrow(rebuilt, T.StructType(out))
+    return left.select(id_column, "text", "n_lines", "n_dropped", *(F.col("carried")[c].alias(c) for c in carry))

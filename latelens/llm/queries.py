@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelens.llm.bpe import tokenizer_file
 from latelens.llm.contamination import find_contamination
 from latelens.llm.encoding import decode_texts, encode_texts
 from latelens.llm.fingerprints import near_duplicates
+from latelens.llm.licenses import scan_licenses
 from latelens.llm.lines import drop_repeated_lines
+from latelens.llm.quality import score_quality
 from latelens.llm.token_counts import count_tokens
+from latelens.llm.toxicity import score_toxicity
+from latelens.llm.urls import judge_urls
+from latelens.llm.vectors import nearest_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +50,39 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     back = decode_texts(encode_texts(table(spark, data_dir, "documents"), path), path)
     return back.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _with_held_out(scores: DataFrame, parts: int, held: int) -> DataFrame:
+    return scores.select("doc_id", (_part(parts) == held).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def _part(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of one third of them, which test the model."""
+    labels = table(spark, data_dir, "labels").where(_part(3) != 1)
+    return _with_held_out(score_toxicity(table(spark, data_dir, "documents"), labels), 3, 1)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned without the labels of one quarter of them, which test the model."""
+    labels = table(spark, data_dir, "labels").where(_part(4) != 2)
+    return _with_held_out(score_quality(table(spark, data_dir, "documents"), labels), 4, 2)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of each web page is allowed or blocked, and by which rule."""
+    return judge_urls(table(spark, data_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
