@@ -24,9 +24,12 @@ def money_sum(c: Column) -> Column:
     """Sum of a money column that does not depend on row order.
 
     Values carry at most two decimals, so a decimal sum is exact and the same on
-    every partitioning; nulls add nothing and an empty sum is 0.
+    every partitioning; nulls add nothing and an empty sum is 0.  Values too
+    large to be money are added as doubles, so that none of them stops a job.
     """
-    return F.coalesce(F.sum(c.cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)")).cast("double")
+    usual = F.abs(c) < F.lit(1e18)
+    exact = F.coalesce(F.sum(F.when(usual, c).cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)")).cast("double")
+    return exact + F.coalesce(F.sum(F.when(~usual, c.cast("double"))), F.lit(0.0))
 
 
 def safe_pct(n: Column, d: Column) -> Column:

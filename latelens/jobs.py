@@ -52,7 +52,7 @@ def _report(spark, data_dir) -> DataFrame:
 
 # Bumped whenever the layout or schema of persisted outputs changes, so stream
 # checkpoints and reusable exports written by an older layout are never mixed in.
-OUTPUT_LAYOUT = "v1"
+OUTPUT_LAYOUT = "v2"
 
 
 def _out(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -258,11 +258,11 @@ def management_insight(spark, data_dir):
 
 
 def warehouse_insights(spark, data_dir):
-    return I.warehouse_insights(RU.warehouse_performance_summary(_rollups(spark, data_dir)))
+    return I.warehouse_insights(materialize(K.warehouse_performance_summary(_report(spark, data_dir))))
 
 
 def courier_insights(spark, data_dir):
-    summary = RU.courier_performance_summary(_rollups(spark, data_dir))
+    summary = materialize(K.courier_performance_summary(_report(spark, data_dir)))
     return I.courier_insights(summary, K.courier_network_kpis(summary))
 
 
@@ -275,6 +275,18 @@ def executive_brief(spark, data_dir):
                              RU.top_risks(roll))
 
 
+def executive_summary(spark, data_dir):
+    """Status, KPIs, summaries, actions and urgent orders of the report as one nested record."""
+    return EX.executive_summary_of(_report(spark, data_dir))
+
+
+def export_executive_summary(spark, data_dir):
+    """Write the executive summary as one JSON object and read it back."""
+    summary = executive_summary(spark, data_dir)
+    path = SK.export_json_records(summary.coalesce(1), _out(spark, data_dir, "export_executive_summary"))
+    return SK.read_json(spark, path, summary.schema)
+
+
 # ------------------------------------------------------------------ stock positions
 
 def _inv_risk(spark, data_dir):

@@ -43,7 +43,7 @@ def _features(df: DataFrame) -> DataFrame:
         util.isNull().cast("double").alias("site_util_missing"),
         F.coalesce(util >= 85, F.lit(False)).cast("double").alias("util_85"),
         F.coalesce(util > 90, F.lit(False)).cast("double").alias("util_90"),
-        F.coalesce(F.least(ratio, F.lit(3.0)), F.lit(1.0)).alias("load_ratio"),
+        F.log1p(F.coalesce(ratio, F.lit(1.0))).alias("load_ratio"),
         F.coalesce(F.col("site_region") == F.col("customer_region"), F.lit(False)).cast("double").alias("site_regional"),
         F.coalesce(F.col("site_region") == "National", F.lit(False)).cast("double").alias("site_national"),
         F.log1p(F.coalesce(F.col("quantity"), F.lit(1)).cast("double")).alias("log_quantity"),

@@ -21,7 +21,7 @@ from latelens.plans.report import exception_report
 from latelens.schemas import REPORT_SCHEMA
 from latelens.session import materialize
 from latelens.sources.sinks import read_csv, read_json, write_output
-from latelens.sources.versioned import latest_version
+from latelens.sources.versioned import is_complete, new_version_path, versions
 
 REPORT_NAME = "Order Fulfilment Risk Executive Summary"
 CSV_OUTPUTS = ["logistics_kpis", "order_risk_report", "exception_type_summary", "owning_team_summary",
@@ -102,11 +102,12 @@ def summary_parts(report: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
 def full_export(spark: SparkSession, orders: DataFrame, warehouses: DataFrame, inventory: DataFrame,
                 couriers: DataFrame, out_dir: str,
                 generated_at: _dt.datetime | None = None) -> DataFrame:
-    """Build the report once and write the eight outputs under out_dir.
+    """Build the report once and write the eight outputs into a new version under out_dir.
 
+    All outputs of a run share one folder, so those of different runs never mix.
     Returns one row per output: name, format, written version path and rows written.
     """
-    out = out_dir.rstrip("/")
+    out = new_version_path(out_dir)
     report = exception_report(orders, warehouses, inventory, couriers)
     paths = {"order_risk_report": write_output(report, f"{out}/order_risk_report", "csv")}
     # Everything else reads the written report: the routing plan never runs again.
@@ -125,10 +126,15 @@ def full_export(spark: SparkSession, orders: DataFrame, warehouses: DataFrame, i
     return spark.createDataFrame(rows, "output_name string, format string, path string, row_count bigint")
 
 
-def output_schemas(spark: SparkSession, orders: DataFrame, warehouses: DataFrame, inventory: DataFrame,
-                   couriers: DataFrame) -> dict[str, T.StructType]:
-    """Declared schema of each output, derived from the plans themselves (nothing runs)."""
-    report = exception_report(orders, warehouses, inventory, couriers)
+def executive_summary_of(report: DataFrame) -> DataFrame:
+    """The executive summary of an order risk report, which is computed once."""
+    report = materialize(report)
+    return executive_summary(*summary_parts(report), report)
+
+
+def output_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """Schema of each output: that of the summaries of a report without rows.  Nothing runs."""
+    report = spark.createDataFrame([], REPORT_SCHEMA)
     kpis, parts = K.logistics_kpis(report), {
         "exception_type_summary": K.exception_type_summary(report),
         "owning_team_summary": K.owning_team_summary(report),
@@ -144,21 +150,27 @@ def output_schemas(spark: SparkSession, orders: DataFrame, warehouses: DataFrame
     return schemas
 
 
+def finished_export(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest export under out_dir, or None if there is none or it was stopped before its end."""
+    newest = (versions(spark, out_dir) or [None])[-1]
+    return newest if newest and all(is_complete(spark, f"{newest}/{n}") for n in OUTPUTS) else None
+
+
 def load_or_build_outputs(spark: SparkSession, orders: DataFrame, warehouses: DataFrame,
                           inventory: DataFrame, couriers: DataFrame, out_dir: str) -> DataFrame:
     """Reuse complete exported outputs, else export again; list each with its row count.
 
-    An output counts as present only when a complete version (with Spark's
-    success marker) exists, so a run stopped half way triggers a new export.
+    The newest export is reused only if all its outputs carry Spark's success
+    marker, so a run stopped at any point triggers a new export.
     The ninth row is the inventory risk report over the current stock table.
     """
-    out = out_dir.rstrip("/")
-    if any(latest_version(spark, f"{out}/{n}") is None for n in OUTPUTS):
-        full_export(spark, orders, warehouses, inventory, couriers, out)
-    schemas = output_schemas(spark, orders, warehouses, inventory, couriers)
+    if finished_export(spark, out_dir) is None:
+        full_export(spark, orders, warehouses, inventory, couriers, out_dir)
+    out = finished_export(spark, out_dir)
+    schemas = output_schemas(spark)
     parts = []
     for n in OUTPUTS:
-        path = latest_version(spark, f"{out}/{n}")
+        path = f"{out}/{n}"
         df = (read_json(spark, path, schemas[n]) if n == JSON_OUTPUT else read_csv(spark, path, schemas[n]))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("dataset_name"), "row_count"))
     parts.append(inventory_risk_report(inventory).agg(F.count(F.lit(1)).alias("row_count"))

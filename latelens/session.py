@@ -61,9 +61,11 @@ def output_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; when none is configured, one under output_root()."""
+    """The session's checkpoint folder; in local mode without one, a folder under output_root()."""
     d = checkpoint_dir(spark)
     if d is None:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(output_root(spark) + "/_checkpoints")
         d = spark.sparkContext.getCheckpointDir()
     return d

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from latelens.sources.versioned import latest_version, new_version_path
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": '""',
-               "escape": '"', "quoteAll": "false", "encoding": "UTF-8"}
+# Text keeps its outer blanks, and a quoted empty field differs from a missing value.
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "escape": '"', "quoteAll": "false",
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark's reader can't give back empty text as such; it puts this in its place.
+EMPTY_TEXT = "\u0001empty\u0001"
+# Rows in a CSV file; one file with line breaks in its fields is read by one task.
+CSV_FILE_ROWS = 500_000
 
 
-def write_output(df: DataFrame, target: str, fmt: str) -> str:
-    """Write df as a new version of target (headed CSV or JSON records); return its path."""
-    path = new_version_path(target)
+def write_output(df: DataFrame, path: str, fmt: str) -> str:
+    """Write df as headed CSV or JSON records to a new folder; return its path."""
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w.options(**CSV_OPTIONS).csv(path)
+        w.options(**CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     elif fmt == "json":
         w.option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
     else:
@@ -26,8 +31,14 @@ def write_output(df: DataFrame, target: str, fmt: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV output with a declared schema, columns matched by header name."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .option("multiLine", "true").csv(path))
+    return with_empty_text(spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY_TEXT, multiLine=True)
+                           .option("enforceSchema", "false").csv(path))
+
+
+def with_empty_text(df: DataFrame) -> DataFrame:
+    """Put empty text back where the CSV reader left its mark."""
+    return df.select(*(F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                       if f.dataType == StringType() else F.col(f.name) for f in df.schema.fields))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,12 +47,12 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def export_csv(df: DataFrame, target: str) -> str:
     """Write df as a headed CSV (no index column) that replaces the previous output."""
-    return write_output(df, target, "csv")
+    return write_output(df, new_version_path(target), "csv")
 
 
 def export_json_records(df: DataFrame, target: str) -> str:
     """Write one JSON object per row with null fields kept, replacing the previous output."""
-    return write_output(df, target, "json")
+    return write_output(df, new_version_path(target), "json")
 
 
 def current_output(spark: SparkSession, target: str) -> str:

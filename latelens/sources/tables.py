@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelens.schemas import LOGISTICS_TABLES, TABLE_SCHEMAS
+from latelens.sources.sinks import CSV_OPTIONS, EMPTY_TEXT, with_empty_text
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,6 +44,30 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
 
 
+def load_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
+    """Read one logistics table from headed CSV, <csv_dir>/<name>.csv, with its declared columns and types.
+
+    Columns are found by their header.  An unquoted empty field is null, a quoted one is empty text,
+    and all other text stays as it is.  A missing file or column, or a value that doesn't fit its
+    type, is an error.
+    """
+    if name not in TABLE_SCHEMAS:
+        raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLE_SCHEMAS)}")
+    raw = with_empty_text(spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY_TEXT, multiLine=True).csv(
+        f"{csv_dir.rstrip('/')}/{name}.csv"))
+    missing = [f.name for f in TABLE_SCHEMAS[name].fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"table {name!r} lacks declared columns {missing}")
+
+    def typed(column: str, kind: str) -> Column:
+        value = F.col(column).try_cast(kind)
+        wrong = F.concat(F.lit(f"{name}.{column} is no {kind}: "), F.col(column))
+        return F.when(F.col(column).isNotNull() & value.isNull(), F.raise_error(wrong)).otherwise(value)
+
+    return conform(raw.select(*(typed(f.name, f.dataType.simpleString()).alias(f.name)
+                                for f in TABLE_SCHEMAS[name].fields)), name)
+
+
 def load_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All five logistics tables by name; any missing table raises."""
     return {name: load_table(spark, data_dir, name) for name in LOGISTICS_TABLES}

@@ -33,17 +33,26 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(p))
 
 
-def complete_children(spark: SparkSession, target: str, prefix: str) -> list[str]:
-    """Child folders of target named prefix*, that hold _SUCCESS, sorted by name."""
+def children(spark: SparkSession, target: str, prefix: str) -> list[str]:
+    """Child folders of target named prefix*, sorted by name."""
     fs, p = _fs(spark, target)
     if not fs.exists(p):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(p)
                    if st.isDirectory() and st.getPath().getName().startswith(prefix))
-    base = target.rstrip("/")
-    return [f"{base}/{n}" for n in names if is_complete(spark, f"{base}/{n}")]
+    return [f"{target.rstrip('/')}/{n}" for n in names]
+
+
+def complete_children(spark: SparkSession, target: str, prefix: str) -> list[str]:
+    """Those children that hold Spark's success marker."""
+    return [c for c in children(spark, target, prefix) if is_complete(spark, c)]
+
+
+def versions(spark: SparkSession, target: str) -> list[str]:
+    """All versions under target, finished or not, from the oldest to the newest."""
+    return children(spark, target, VERSION_PREFIX)
 
 
 def latest_version(spark: SparkSession, target: str) -> str | None:
-    done = complete_children(spark, target, VERSION_PREFIX)
-    return done[-1] if done else None
+    """The newest finished version."""
+    return next((v for v in reversed(versions(spark, target)) if is_complete(spark, v)), None)

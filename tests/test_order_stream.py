@@ -80,3 +80,15 @@ def test_running_kpis_and_daily_counts(spark, tmp_path, feed_dir):
     daily = OS.run_daily_exception_counts(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / "d"), 1)
     assert sum(r.order_count for r in daily.collect()) == 5
     assert {r.arrival_day for r in daily.collect()} <= {dt.date(2026, 7, 3), dt.date(2026, 7, 4)}
+
+
+def test_a_value_beyond_money_does_not_stop_the_sums(spark, tmp_path, feed_dir):
+    _, wh, inv, cr = frames(spark)
+    for name, run, column in (("k", OS.run_running_kpis, "total_orders"), ("d", OS.run_daily_exception_counts, "order_count")):
+        run(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / name), 1)
+        huge = (20, BASE, "web", GOOD.replace("10.5", "1e40"))
+        _write(spark, feed_dir, f"{name}-huge", [huge])
+        run(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / name), 1)
+        _write(spark, feed_dir, f"{name}-later", [_posting(21, "W21")])
+        rows = run(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / name), 1).collect()
+        assert sum(r[column] for r in rows) == (7 if name == "k" else 9)
