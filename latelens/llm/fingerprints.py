@@ -68,6 +68,11 @@ def _masks(bit_sets: list[tuple[int, ...]]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Deal fingerprints out evenly over all tasks, before each one becomes many rows."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _with_company(prints: DataFrame, max_bits: int) -> DataFrame:
     """The fingerprints that agree with another one on all but `max_bits` of `max_bits` + 4 bit blocks.
 
@@ -76,7 +81,7 @@ def _with_company(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     blocks = np.array_split(np.arange(BITS), max_bits + 4)
     kept = _masks([tuple(b for block in some for b in block.tolist()) for some in combinations(blocks, 4)])
-    keys = prints.select("fingerprint", F.posexplode(kept).alias("which", "mask")).select(
+    keys = _spread(prints).select("fingerprint", F.posexplode(kept).alias("which", "mask")).select(
         "fingerprint", "which", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
     shared = keys.groupBy("which", "key").agg(F.count("*").alias("n")).where("n > 1").select("which", "key")
     return keys.join(shared, ["which", "key"], "left_semi").select("fingerprint").distinct()
@@ -100,7 +105,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     nothing.
     """
     near = [bits for r in range(max_bits // 2 + 1) for bits in combinations(range(BITS), r)]
-    prints = _with_company(prints, max_bits)
+    prints = _spread(_with_company(prints, max_bits))
     emitted = prints.select("fingerprint", F.explode(_masks(near)).alias("mask"), F.lit(True).alias("near"))
     if max_bits % 2:
         half = range(BITS // 2)
