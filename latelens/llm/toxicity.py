@@ -31,6 +31,17 @@ def features(found: Words) -> np.ndarray:
     return np.stack(out, axis=1)
 
 
+def _sliced_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features and text number of all words, found in slices to save memory."""
+    units, rows, before = [np.empty((0, 1 + len(STEMS)), np.uint64)], [np.empty(0, np.int64)], 0
+    for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+        found = words(part.column("text"))
+        units.append(features(found))
+        rows.append(found.row + before)
+        before += part.num_rows
+    return np.concatenate(units), np.concatenate(rows)
+
+
 def label_tokens(units: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words of labelled texts are toxic, told from the labels of whole texts.
 
@@ -114,7 +125,7 @@ class Tagger:
         return both[:, 1] / both.sum(axis=1)
 
 
-def fit_tagger(units: np.ndarray, toxic: np.ndarray, row: np.ndarray, epochs: int = 30) -> Tagger:
+def fit_tagger(units: np.ndarray, toxic: np.ndarray, epochs: int = 30) -> Tagger:
     """Fit the chain model to labelled words by gradient ascent on the likelihood of their chains.
 
     Chains are runs of CHAIN words: all with a toxic word, and five times as many others.
@@ -184,10 +195,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     sample = (table.join(F.broadcast(picked), F.col("id") == F.col("labelled"))
               .where(F.length("text") <= max_chars).select("id", "text", "label").toPandas()
               .sort_values(["id", "text", "label"], ignore_index=True))
-    found = words(pa.array(sample["text"], pa.string()))
-    units = features(found)
-    marked = label_tokens(units, found.row, sample["label"].to_numpy(bool)) if len(units) else np.zeros(0, bool)
-    tagger = docs.sparkSession.sparkContext.broadcast(fit_tagger(units, marked, found.row))
+    units, row = _sliced_features(pa.array(sample["text"], pa.string()))
+    marked = label_tokens(units, row, sample["label"].to_numpy(bool)) if len(units) else np.zeros(0, bool)
+    tagger = docs.sparkSession.sparkContext.broadcast(fit_tagger(units, marked))
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
 
