@@ -9,27 +9,32 @@ from pyspark.sql import functions as F
 
 from latelens.session import materialize
 
-# Rows a lookup table may have and still be broadcast; winner rows are a few
-# hundred bytes, so this bounds the broadcast to roughly 100 MB.  Settable per
-# session with `latelens.broadcast.maxRows`.
-DEFAULT_MAX_BROADCAST_ROWS = 250_000
+# Size up to which a lookup table is broadcast, measured as the bytes of its rows
+# written as JSON.  Settable per session with `latelens.broadcast.maxBytes`.
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Bytes of all rows of `df` as JSON text: values, names and long texts all count."""
+    size = F.octet_length(F.to_json(F.struct(*df.columns)))
+    return df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `lookup` (unique on `keys`, nulls matching nulls) to `big`, keeping big's columns.
 
-    The lookup is computed once into the shared checkpoint folder and counted.
-    At or below the row bound it is broadcast, so the large side never
+    The lookup is computed once into the shared checkpoint folder and measured.
+    At or below the byte bound it is broadcast, so the large side never
     shuffles; above it the join is left to Spark (a sort-merge join whose
     skewed partitions adaptive execution splits).  The optimizer cannot make
     this choice up front, because the lookup's size is only known once it
     has been computed.
     """
     spark = big.sparkSession
-    limit = int(spark.conf.get("latelens.broadcast.maxRows", str(DEFAULT_MAX_BROADCAST_ROWS)))
+    limit = int(spark.conf.get("latelens.broadcast.maxBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
     # Fresh names on the lookup side: it may derive from the same table as `big`.
     small = materialize(lookup.select(*[F.col(c).alias(f"_lk_{c}") for c in lookup.columns]))
-    if small.count() <= limit:
+    if row_bytes(small) <= limit:
         small = F.broadcast(small)
     cond = None
     for k in keys:

@@ -367,7 +367,8 @@ def analyze_order_stream(spark, data_dir):
 
 
 def rejected_order_stream(spark, data_dir):
-    layout = OS.run_order_split(*_stream_args(spark, data_dir))
+    layout = OS.run_quarantine(spark, TB.feed_source_glob(data_dir, "incoming_orders"),
+                               _out(spark, data_dir, "order_stream"))
     return spark.read.parquet(layout.sink("rejected"))
 
 

@@ -7,8 +7,8 @@ order's region, SKU and quantity.
 Physical design.  Stock positions are grouped into one array per SKU (the
 array is bounded by the number of sites holding the SKU).  Orders are
 left-joined to it on the SKU; Spark broadcasts the arrays when the stock table
-is small and otherwise shuffles both sides, with adaptive execution splitting
-the partitions of hot SKUs.  The best candidate is then chosen inside each row
+is small and otherwise shuffles both sides, with the orders of each SKU dealt
+over several slots.  The best candidate is then chosen inside each row
 with higher-order functions, so no order-by-candidate pair ever becomes a row
 and no order ever meets another order.
 """
@@ -26,6 +26,10 @@ SITE_COLUMNS = ["warehouse_name", "city", "region", "max_daily_capacity", "curre
                 "utilization_rate"]
 POSITION_FIELDS = ["warehouse_id", "available_quantity", "safety_stock_level", "reorder_point"]
 
+# Slots that the orders of one SKU are dealt over in a stream, where adaptive
+# execution can't split the partition of a best seller.
+SKU_SLOTS = 8
+
 NO_SKU_REASON = "No stock position holds this SKU"
 NO_STOCK_REASON = "No site holds enough stock of this SKU for the ordered quantity"
 
@@ -104,9 +108,17 @@ def best_site(customer_region: str = "customer_region", quantity: str = "quantit
 
 
 def with_site_choice(orders: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Attach the per-SKU position arrays; the caller picks the winner with best_site()."""
-    arrays = positions_by_sku(inventory, warehouses)
-    return orders.join(arrays, orders["product_sku"] == arrays["_pos_sku"], "left").drop("_pos_sku")
+    """Attach the per-SKU position arrays; the caller picks the winner with best_site().
+
+    Each array is repeated once per slot and each order looks in the slot its
+    own values hash to, so no task receives all orders of a best-selling SKU.
+    """
+    arrays = positions_by_sku(inventory, warehouses).withColumn(
+        "_pos_slot", F.explode(F.sequence(F.lit(0), F.lit(SKU_SLOTS - 1))))
+    slot = F.pmod(F.xxhash64("order_id", "customer_id", "quantity"), F.lit(SKU_SLOTS)).cast("int")
+    o = orders.withColumn("_slot", slot)
+    return (o.join(arrays, (o["product_sku"] == arrays["_pos_sku"]) & (o["_slot"] == arrays["_pos_slot"]), "left")
+            .drop("_pos_sku", "_pos_slot", "_slot"))
 
 
 def with_site_result(df: DataFrame, site: str, sku_known: str, out: str = "_wh") -> DataFrame:

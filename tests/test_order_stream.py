@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from latelens.operators.warehouses import with_site_choice
 from latelens.streaming import order_stream as OS
-from tests.fixtures import frames
+from tests.fixtures import frames, order_rows
 from tests.test_validation import GOOD
 
 # Invented postings for the test: good ones, a redelivery, and broken bodies.
@@ -59,6 +61,29 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path, feed_dir):
     assert shortage["W2"].exception_type == "Inventory Shortage" and shortage["W2"].can_fulfill is False
 
 
+def test_quarantine_alone_continues_after_the_split(spark, tmp_path, feed_dir):
+    _, wh, inv, cr = frames(spark)
+    root = str(tmp_path / "stream")
+    OS.run_order_split(spark, feed_dir + "/*", wh, inv, cr, root)
+    _write(spark, feed_dir, "part3", FILE3)
+    layout = OS.run_quarantine(spark, feed_dir + "/*", root)
+    assert sorted(r.event_id for r in spark.read.parquet(layout.sink("rejected")).collect()) == [3, 6, 8]
+    assert spark.read.parquet(layout.sink("analysed")).count() == 5  # part3 is left to the analysing stream
+
+
+def test_orders_of_one_sku_are_dealt_over_slots(spark):
+    orders, wh, inv, _ = frames(spark, orders=order_rows([(f"H-{i}", "North", "A", 1, 10.0, "Gold", 3) for i in range(400)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spread = (with_site_choice(orders, inv, wh).groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in spread) == 400
+    assert max(r["count"] for r in spread) < 400
+
+
 def test_deduplicated_stream_keeps_first_arrival(spark, tmp_path, feed_dir):
     _, wh, inv, cr = frames(spark)
     root = str(tmp_path / "dedup")
