@@ -18,6 +18,21 @@ from latelens.llm.texts import slices
 
 _WIDE = re.compile("[\U00010000-\U0010ffff]")
 
+# Letters and digits of Unicode 16, which tokenizers know and Python's tables lack, as ranges.
+NEW_LETTERS = [(0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65),
+               (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E),
+               (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0),
+               (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED),
+               (0x1E5F0, 0x1E5F0)]
+NEW_DIGITS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79),
+              (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
+# Capitals that Python's tables lack, as first, last, and the small letter of the first.
+NEW_CAPITALS = [(0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x264), (0xA7CC, 0xA7CC, 0xA7CD), (0xA7CE, 0xA7CE, 0xA7CF),
+                (0xA7D2, 0xA7D2, 0xA7D3), (0xA7D4, 0xA7D4, 0xA7D5), (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x19B),
+                (0x10D50, 0x10D65, 0x10D70), (0x16EA0, 0x16EB8, 0x16EBB)]
+_SMALL = {chr(c): chr(small + c - first) for first, last, small in NEW_CAPITALS for c in range(first, last + 1)}
+_CAPITAL = re.compile(f"[{''.join(_SMALL)}]")
+
 # Ids that are decoded at once.
 DECODE_IDS = 1 << 16
 
@@ -26,13 +41,13 @@ def word_pattern(characters: int) -> re.Pattern:
     """How a text of characters below the given code is cut into words.
 
     Contractions, runs of letters, single digits, and runs of other signs are words; white space is none.
-    Letters and digits are those of the Unicode version that Python knows.
     """
-    def spans(kind: str) -> str:
+    def spans(kind: str, more: list[tuple[int, int]]) -> str:
         every = "".join("x" if unicodedata.category(chr(c))[0] == kind else "-" for c in range(characters))
-        return "".join(f"\\U{m.start():08x}-\\U{m.end() - 1:08x}" for m in re.finditer("x+", every))
+        known = [(m.start(), m.end() - 1) for m in re.finditer("x+", every)]
+        return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in known + more)
 
-    letters, numbers = spans("L"), spans("N")
+    letters, numbers = spans("L", NEW_LETTERS), spans("N", NEW_DIGITS)
     blank = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
     return re.compile(f"[{letters}]+|'(?:[stmd]|re|ve|ll)|[{numbers}]|[^{blank}{letters}{numbers}]+")
 
@@ -57,6 +72,8 @@ class WordEncoder:
             elif part:
                 # Letter by letter: a sigma at the end of a word is lowered like any other.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                if not part.isascii():
+                    part = _CAPITAL.sub(lambda m: _SMALL[m[0]], part)
                 found = self.words[_WIDE.search(part) is not None].findall(part)
                 ids = list(map(self.known.get, found))
                 if None in ids:

@@ -14,7 +14,8 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 def texts():
     deal = random.Random(2)
     out = ["", " ", "it's 's ''s 're're 'll 'lx 'rx'ex", "a  b \n c\t\td  ", "ΑΣ ΣΑΣ İ ǅ", "1234 ½²Ⅷ", "x" * 6000,
-           "<|endoftext|>a<|endoftext|><|startoftext|> b<|EndOfText|>", "é  \x85 \x1c 😀👍🏽", "ab" * 3000 + " é" * 40]
+           "<|endoftext|>a<|endoftext|><|startoftext|> b<|EndOfText|>", "é  \x85 \x1c 😀👍🏽", "ab" * 3000 + " é" * 40,
+           "a\u1c89b \ua7cc1 x\U00010d50\U00010d70 \U00013460\U00013461 \U00010d41\U00010d42"]
     out += ["".join(deal.choices(" '\n\tstrevlmdaBé1½!<|😀", k=deal.randint(1, 40))) for _ in range(400)]
     out += ["".join(deal.choices("abcdefghijklmnopqrstuvwxyzeeeaaotin", k=3000)) for _ in range(8)]
     return [*out, " ".join(out)]
