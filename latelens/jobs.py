@@ -21,6 +21,7 @@ from latelens.operators import history as H
 from latelens.operators import insights as I
 from latelens.operators import inventory as INV
 from latelens.operators import kpis as K
+from latelens.operators import planning as PL
 from latelens.operators import warehouses as WH
 from latelens.plans import export as EX
 from latelens.plans import report as RP
@@ -337,6 +338,10 @@ def order_delivery_reconciliation(spark, data_dir):
                                             _t(spark, data_dir, "delivery_history"))
 
 
+def delivery_lateness_trend(spark, data_dir):
+    return H.delivery_lateness_trend(_t(spark, data_dir, "delivery_history"), _t(spark, data_dir, "shop_orders"))
+
+
 def duplicate_order_audit(spark, data_dir):
     return AU.duplicate_order_audit(_t(spark, data_dir, "shop_orders"))
 
@@ -380,6 +385,10 @@ def stream_exception_type_counts(spark, data_dir):
     return OS.run_daily_exception_counts(*_stream_args(spark, data_dir))
 
 
+def stream_region_watch(spark, data_dir):
+    return OS.run_region_watch(*_stream_args(spark, data_dir))
+
+
 def stream_deduplicated_analysis(spark, data_dir):
     layout = OS.run_deduplicated(*_stream_args(spark, data_dir))
     return spark.read.parquet(layout.sink("deduplicated"))
@@ -392,5 +401,26 @@ def late_delivery_model(spark, data_dir):
     return LM.late_delivery_model(history, orders, wh, cr, RP.exception_report(orders, wh, inv, cr))
 
 
+def late_delivery_model_quality(spark, data_dir):
+    from latelens.operators import late_model as LM
+    return LM.model_quality(_t(spark, data_dir, "delivery_history"), _t(spark, data_dir, "shop_orders"),
+                            _t(spark, data_dir, "warehouses"), _t(spark, data_dir, "couriers"))
+
+
 def courier_risk_calibration(spark, data_dir):
     return H.courier_risk_calibration(_report(spark, data_dir), _t(spark, data_dir, "delivery_history"))
+
+
+# ------------------------------------------------------------------ planning
+
+def replenishment_plan(spark, data_dir):
+    return PL.replenishment_plan(_report(spark, data_dir), _t(spark, data_dir, "inventory"))
+
+
+def courier_rerouting_simulation(spark, data_dir):
+    return PL.courier_rerouting_simulation(*_four(spark, data_dir))
+
+
+def stock_drawdown(spark, data_dir):
+    posted = VA.parsed_orders(VA.with_validation(_feed_table(spark, data_dir)))
+    return PL.stock_drawdown(posted, _t(spark, data_dir, "inventory"), _t(spark, data_dir, "warehouses"))

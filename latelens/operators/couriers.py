@@ -20,13 +20,14 @@ from latelens.schemas import ORDER_FIELDS
 
 COURIER_FIELDS = ["courier_id", "courier_name", "region", "average_delivery_days", "on_time_rate",
                   "delay_rate", "cost_per_km"]
-NO_COURIERS = "latelens: the couriers table is empty, so no order can be given a courier"
+NO_COURIERS = "latelens: no courier is left that an order could be given to"
 
 
-def with_courier_candidates(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+def with_courier_candidates(orders: DataFrame, couriers: DataFrame, without: str | None = None) -> DataFrame:
     """Add `_couriers`, the candidate courier array of each order row.
 
-    Fails at run time with a clear message when the couriers table is empty.
+    The column named by `without` may hold a courier that each row has to do without.  Fails at run
+    time with a clear message when no courier is left.
     """
     struct = F.struct(*COURIER_FIELDS)
     regional = (couriers.where(F.col("region") != R.NATIONAL)
@@ -38,9 +39,12 @@ def with_courier_candidates(orders: DataFrame, couriers: DataFrame) -> DataFrame
         F.collect_list(struct).alias("everyone"))).scalar()
     j = orders.join(regional, orders["customer_region"] == regional["_courier_region"], "left")
     j = j.withColumn("_fallback", fallback)
-    national, everyone = F.col("_fallback.national"), F.col("_fallback.everyone")
+    def present(some: str) -> Column:
+        return F.filter(some, lambda c: ~c["courier_id"].eqNullSafe(F.col(without))) if without else F.col(some)
+
+    national, everyone = present("_fallback.national"), present("_fallback.everyone")
     j = j.withColumn("_base", F.when(F.col("_regional").isNull(), national)
-                     .otherwise(F.concat(F.col("_regional"), national)))
+                     .otherwise(F.concat(present("_regional"), national)))
     cands = (F.when(F.size("_base") > 0, F.col("_base")).when(F.size(everyone) > 0, everyone)
              .otherwise(F.raise_error(F.lit(NO_COURIERS))))
     return j.withColumn("_couriers", cands).drop("_courier_region", "_regional", "_fallback", "_base")

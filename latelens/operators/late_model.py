@@ -12,6 +12,8 @@ with distributed gradient steps; scoring joins each order's planned route
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelens.operators.history import distinct_deliveries
+from latelens.session import materialize
 
 FEATURES = ["courier_delay_rate", "courier_on_time_rate", "courier_days", "promised_days", "slack_days",
             "one_day", "site_util", "site_util_missing", "util_85", "util_90", "load_ratio",
@@ -97,6 +100,43 @@ def held_out_auc(history: DataFrame, orders: DataFrame, warehouses: DataFrame, c
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
+def _auc(scored: DataFrame, score: str) -> float:
+    """Exact area under the ROC curve; ties count half."""
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, numBins=0).evaluate(scored)
+
+
+def model_quality(history: DataFrame, orders: DataFrame, warehouses: DataFrame, couriers: DataFrame,
+                  held_out_from: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """How well the model foretells deliveries of orders placed on or after `held_out_from`.
+
+    Trains on all earlier deliveries and those of unknown orders.  Returns one row: the counts of
+    both parts, the area under the ROC curve of the model and of the couriers' declared delay rates
+    alone (null unless late and punctual deliveries are held out), and the mean probability beside
+    the share that was late, overall and per tenth of probability (`calibration`).
+    """
+    placed = orders.groupBy("order_id").agg(F.min("order_date").alias("placed"))
+    data = materialize(training_set(history, orders, warehouses, couriers).join(placed, "order_id", "left").withColumn(
+        "held_out", F.coalesce(F.col("placed") >= F.lit(held_out_from), F.lit(False))))
+    train = data.where(~F.col("held_out"))
+    scored = materialize(fit(train).transform(data.where("held_out")).select(
+        "label", "courier_delay_rate", vector_to_array("probability")[1].alias("probability")))
+    late, total = scored.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count(F.lit(1))).first()
+    both = 0 < late < total
+    bands = scored.groupBy(F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("bigint").alias("band")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_late_rate"))
+    rate = lambda c: F.try_divide(F.sum(F.col(c) * F.col("deliveries")), F.sum("deliveries"))
+    return bands.agg(
+        F.lit(train.count()).cast("bigint").alias("training_deliveries"),
+        F.lit(total).cast("bigint").alias("heldout_deliveries"),
+        F.lit(int(late)).cast("bigint").alias("heldout_late_deliveries"),
+        F.lit(_auc(scored, "probability") if both else None).cast("double").alias("auc"),
+        F.lit(_auc(scored, "courier_delay_rate") if both else None).cast("double").alias("baseline_auc"),
+        rate("mean_probability").alias("mean_probability"), rate("observed_late_rate").alias("observed_late_rate"),
+        F.array_sort(F.collect_list(F.struct("band", "deliveries", "mean_probability", "observed_late_rate"))).alias(
+            "calibration"))
+
+
 def score_routes(model: PipelineModel, report: DataFrame, warehouses: DataFrame,
                  couriers: DataFrame) -> DataFrame:
     """Late probability of each order on the site and courier the rules chose."""

@@ -107,6 +107,17 @@ def test_running_kpis_and_daily_counts(spark, tmp_path, feed_dir):
     assert {r.arrival_day for r in daily.collect()} <= {dt.date(2026, 7, 3), dt.date(2026, 7, 4)}
 
 
+def test_region_totals_continue_after_a_restart(spark, tmp_path, feed_dir):
+    _, wh, inv, cr = frames(spark)
+    OS.run_region_watch(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / "r"), 1)
+    huge = (20, BASE, "web", GOOD.replace("10.5", "1e308"))
+    _write(spark, feed_dir, "part3", [*FILE3, huge, huge])
+    got = OS.run_region_watch(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / "r"), 1)
+    whole = spark.createDataFrame(FILE1 + FILE2 + FILE3 + [huge, huge], SCHEMA)
+    assert _keyed(got) == _keyed(OS.region_watch(OS.analyze_feed(whole, wh, inv, cr)))
+    assert sum(r.total_orders for r in got.collect()) == 8
+
+
 def test_a_value_beyond_money_does_not_stop_the_sums(spark, tmp_path, feed_dir):
     _, wh, inv, cr = frames(spark)
     for name, run, column in (("k", OS.run_running_kpis, "total_orders"), ("d", OS.run_daily_exception_counts, "order_count")):
