@@ -422,5 +422,5 @@ def courier_rerouting_simulation(spark, data_dir):
 
 
 def stock_drawdown(spark, data_dir):
-    posted = VA.parsed_orders(VA.with_validation(_feed_table(spark, data_dir)))
+    posted = VA.parsed_orders(VA.with_validation(spread(_feed_table(spark, data_dir))))
     return PL.stock_drawdown(posted, _t(spark, data_dir, "inventory"), _t(spark, data_dir, "warehouses"))
