@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,9 +79,43 @@ def _usable(vector: Column) -> Column:
             & F.exists(vector, lambda x: x != 0))
 
 
+def lists_to_read(table: DataFrame, index: Broadcast, k: int, recall: float, trials: int) -> int:
+    """How many lists a query must read to find the share `recall` of its `k` nearest rows.
+
+    Measured on up to `trials` of the table's queries, whose true neighbours are found by comparing
+    them with every row.
+    """
+    picked = table.where("asks").orderBy(F.xxhash64("id", F.lit(3)), "id").limit(trials).select("id", "v").toPandas()
+    every = len(index.value.centres)
+    if picked.empty:
+        return every
+    ids, asked = picked["id"].to_numpy(), np.stack(picked["v"].to_numpy())
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = index.value.distances(asked).argsort(axis=1, kind="stable").argsort(axis=1)   # of each list, from 0
+        scores, turns = np.empty((len(asked), 0)), np.empty((len(asked), 0), int)
+        for batch in batches:
+            if batch.num_rows:
+                v = np.stack(batch.column("v").to_numpy(zero_copy_only=False))
+                far = (asked ** 2).sum(axis=1)[:, None] - 2 * asked @ v.T + (v ** 2).sum(axis=1)
+                far[ids[:, None] == batch.column("id").to_numpy()] = np.inf
+                scores = np.hstack([scores, far])
+                turns = np.hstack([turns, turn[:, index.value.distances(v).argmin(axis=1)]])
+                best = scores.argsort(axis=1)[:, :k]
+                scores, turns = np.take_along_axis(scores, best, 1), np.take_along_axis(turns, best, 1)
+        query, place = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(scores[query, place]), pa.array(turns[query, place])],
+                                         names=["query", "score", "turn"])
+
+    nearest = Window.partitionBy("query").orderBy("score")
+    found = (table.select("id", "v").mapInArrow(compared, "query long, score double, turn long")
+             .withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k).select("turn").toPandas()["turn"])
+    return int(np.quantile(found, recall, method="higher")) + 1 if len(found) else every
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vector_column: str = "embedding",
                     k: int = 10, probes: int = 24, rows_per_list: int = 1_000, sample_rows: int = 20_000,
-                    block: int = 16, doubt: float = 3.0) -> DataFrame:
+                    block: int = 16, doubt: float = 3.0, recall: float = 0.97, trials: int = 256) -> DataFrame:
     """The `k` nearest rows by Euclidean distance for every row for which the condition `queries` holds.
 
     Returns `query_id`, `rank` from 1, the neighbour's id, and `score`: the distance of the original
@@ -88,8 +123,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_column: str = "vec_i
     other vectors exist in the lists it reads.  Vectors that are null, zero, of another length than
     most, or that hold null or non-finite components take no part; neither do null ids.
 
-    Every vector is put into the list of its nearest centre, and a query reads the `probes` lists
-    whose centres are nearest.  Centres are fitted on at most `sample_rows` rows, picked by a hash.
+    Every vector is put into the list of its nearest centre, and a query reads the lists whose centres
+    are nearest: `probes` of them, or more where the table needs more for the share `recall` of the true
+    neighbours, which is measured on `trials` queries.  The less the vectors cluster, the more lists
+    that takes, up to nearly all.  Centres are fitted on at most `sample_rows` rows, picked by a hash.
     Lists are dealt over tasks in tiles of bounded size, so that one very common vector doesn't fill
     a task; each tile gives at most `k` rows for a query.
     """
@@ -106,12 +143,16 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_column: str = "vec_i
     lists = max(1, min(usual["n"] // rows_per_list, len(picked) // 4))
     index = spark.sparkContext.broadcast(fit_index(np.stack(picked.to_numpy()), lists))
 
+    reads = probes if lists <= probes else max(probes, lists_to_read(table, index, k, recall, trials))
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 far = index.value.distances(np.stack(batch.column("v").to_numpy(zero_copy_only=False)))
-                order = np.argsort(far, axis=1, kind="stable")[:, :probes]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(order.astype(np.int32)))],
+                order = list(far.argmin(axis=1)[:, None].astype(np.int32))
+                for i in np.flatnonzero(batch.column("asks").fill_null(False).to_numpy(zero_copy_only=False)):
+                    order[i] = np.argsort(far[i], kind="stable")[:reads].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order)],
                                                  names=["id", "v", "asks", "lists"])
 
     near = table.mapInArrow(placed, "id long, v array<double>, asks boolean, lists array<int>")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from latelens.llm import vectors
@@ -37,6 +38,15 @@ def test_recall_and_exact_scores(spark):
     assert all(abs(s - scores[q, i]) < 1e-12 for q, own in got.items() for s, i in own if (q, i) in scores)
 
 
+def test_recall_without_clusters_where_most_lists_could_be_skipped(spark):
+    v = np.random.default_rng(4).normal(size=(12_000, 64)).astype(np.float32)
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(v)), "embedding": list(v)}))
+    got = nearest_vectors(df, F.col("vec_id") % 60 == 0, rows_per_list=100).collect()
+    far = ((v[::60, None].astype(float) - v) ** 2).sum(axis=2)
+    want = {(q * 60, i) for q, row in enumerate(far) for i in np.argsort(row)[1:11]}
+    assert len(got) == len(want) and len({(r.query_id, r.vec_id) for r in got} & want) >= 0.9 * len(want)
+
+
 def test_ties_repeated_vectors_and_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_ROWS", 40)
     monkeypatch.setattr(vectors, "TILE_QUERIES", 7)
