@@ -43,6 +43,21 @@ def test_rules_and_containment(spark):
                                        "apache,apache-2"]
 
 
+def test_short_names_and_licence_sentences(spark):
+    wanted = {
+        "released under the GPL": "gpl", "distributed under the GNU GPL version 3": "gpl-3", "under GPL v2 only": "gpl-2",
+        "MPL version 2.0": "mpl-2", "Apache v2": "apache-2", "MIT licensed": "mit", "BSD licensed": "bsd", "0BSD": "bsd-0",
+        "Distributed under the BSD 3-Clause License": "bsd-3", "GNU General Public Licence": "gpl",
+        "Lesser General Public License": "lgpl", "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+        "Attribution-NonCommercial-NoDerivatives 4.0 International": "cc-by-nc-nd",
+        "The Software shall be used for Good, not Evil.": "json", "Microsoft Public License (Ms-PL)": "ms-pl",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies": "mit",
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement": "bsd-4", "GPL, BSD and MIT are names; mit uns": ""}
+    assert {t: r.labels for t, r in zip(wanted, scan(spark, list(wanted)), strict=True)} == wanted
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert scan(spark, []) == []
     df = spark.createDataFrame([(None, "cc by nc", "x", 1)] * 2, SCHEMA)
