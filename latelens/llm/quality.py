@@ -146,7 +146,8 @@ def fit_network(x: np.ndarray, y: np.ndarray, epochs: int = 40, batch: int = 256
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", max_labelled: int = 12_000) -> DataFrame:
+                  label_column: str = "quality", max_labelled: int = 12_000,
+                  labelled_column: str | None = None) -> DataFrame:
     """A quality `score` from 0 to 1 for every whole text, learned from documents labelled 0 or 1.
 
     Word vectors come from all documents: random indexing adds up, for each word, fixed random
@@ -155,13 +156,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     The network is fitted on at most `max_labelled` labelled documents, picked by a hash of their id.
     Null labels and labels without a document are left out.  A null or empty text is scored as a text
-    without words.  Every row gives one row.
+    without words.  Every row gives one row.  Labels name documents by `labelled_column`, which is the id
+    unless given.
     """
+    labelled_column = labelled_column or id_column
     table = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    named = docs.select(F.col(labelled_column).alias("name"), F.col(text_column).cast("string").alias("text"))
     vectors = word_vectors(table)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((vectors, _random_index()))
-    picked = (labels.select(F.col(id_column).alias("labelled"), F.col(label_column).cast("double").alias("label"))
+    picked = (labels.select(F.col(labelled_column).alias("labelled"), F.col(label_column).cast("double").alias("label"))
               .dropna().orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_labelled))
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +174,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(rows), pa.list_(pa.float32()))],
                                              names=["label", "x"])
 
-    sample = (table.join(F.broadcast(picked), F.col("id") == F.col("labelled")).select("text", "label")
+    sample = (named.join(F.broadcast(picked), F.col("name") == F.col("labelled")).select("text", "label")
               .mapInArrow(featured, "label double, x array<float>").toPandas())
     x = np.array(sample["x"].tolist(), np.float64).reshape(-1, 2 * SIZE + 3)
     order = np.lexsort([*x.T, sample["label"]])   # the same fit however Spark deals out the rows
