@@ -11,7 +11,9 @@ from latelens.llm.encoding import decode_texts, encode_texts
 from latelens.llm.fingerprints import near_duplicates
 from latelens.llm.licenses import scan_licenses
 from latelens.llm.lines import drop_repeated_lines
+from latelens.llm.middles import fill_in_middle, original_text
 from latelens.llm.quality import score_quality
+from latelens.llm.repeats import drop_repeated_passages
 from latelens.llm.token_counts import count_tokens
 from latelens.llm.toxicity import score_toxicity
 from latelens.llm.urls import judge_urls
@@ -86,3 +88,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document before and after passages that stand elsewhere too are removed."""
+    left = drop_repeated_passages(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was rearranged for filling in its middle, and the text rebuilt from that."""
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"))

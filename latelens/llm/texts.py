@@ -10,12 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once inside a task; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _WORD_BYTE = np.zeros(256, dtype=bool)
 for _low, _high in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
     _WORD_BYTE[_low:_high + 1] = True
 
+# Every byte but space, tab and line breaks: words as white space separates them.
+NOT_BLANK = np.ones(256, dtype=bool)
+NOT_BLANK[[0x20, *range(0x09, 0x0E)]] = False
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +53,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """All words of a slice of texts, in order: a word is a run of letters, digits and non-ASCII bytes."""
+    """All words of a slice of texts, in order."""
 
     data: np.ndarray     # bytes of the texts, back to back
     bounds: np.ndarray   # where each text starts in data, and the end of the last
@@ -73,8 +77,11 @@ class Words:
         return mix(total[whole]), self.row[:n][whole]
 
 
-def words(column: pa.Array, lower: bool = True) -> Words:
-    """Split texts into words and hash each one, with array operations only."""
+def words(column: pa.Array, lower: bool = True, word_bytes: np.ndarray = _WORD_BYTE) -> Words:
+    """Split texts into words and hash each one, with array operations only.
+
+    A word is a run of bytes that `word_bytes` marks; by default letters, digits and non-ASCII bytes.
+    """
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if lower:
         column = pc.utf8_lower(column)
@@ -83,7 +90,7 @@ def words(column: pa.Array, lower: bool = True) -> Words:
     data = np.frombuffer(raw, np.uint8)[bounds[0]:bounds[-1]] if raw else np.empty(0, np.uint8)
     bounds = bounds - bounds[0]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _WORD_BYTE[data]
+    inside[1:-1] = word_bytes[data]
     edge = bounds[1:-1]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
