@@ -29,6 +29,7 @@ from latelens.llm.texts import NOT_BLANK, SLICE_BYTES, as_bytes, mix, slices, wo
 from latelens.session import materialize
 
 SEED_WORDS = 8
+COPY_SLOTS = 256
 
 _BLANK = re.compile(rb"[ \t-\r]")
 # Odd multipliers of two independent hashes.
@@ -117,7 +118,7 @@ def _find_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
     """The windows of those stretches whose first windows are listed in `wanted`."""
     for batch, found, row, number in _worked(batches, min_words - 1):
         start, n, _ = _stretches(found.hash, found.row, min_words)
-        wanted = batch.column("wanted")
+        wanted = pc.fill_null(batch.column("wanted"), [])
         # Row and number in one value, to look up all stretches at once.
         listed = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy()) << 40
         asked = np.isin((row[start] << 40) + number[start], listed + wanted.flatten().to_numpy())
@@ -133,35 +134,43 @@ def _longs(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.LongType()) for n in names]
 
 
-def repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """Columns `key`, `start` and `windows`: runs of windows in `texts` (key, text) that stand elsewhere too.
+def _shared_stretches(texts: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches of windows whose anchors occur twice, and the different kinds of stretches among them.
 
-    `start` is the number of a run's first word.  Rows with equal keys must have equal texts; their
-    runs are given once.
+    The first has `key`, `start` (number of the stretch's first word) and `windows`; the second has
+    how often each kind occurs (`n`), where it stands once (`at`) and whether its anchor has others (`mixed`).
     """
     key = T.StructField("key", texts.schema["key"].dataType)
-    stretches = texts.mapInArrow(partial(_find_stretches, min_words=min_words),
-                                 T.StructType([key, *_longs("anchor", "kind", "start", "windows")]))
+    stretches = texts.select("key", "text").mapInArrow(
+        partial(_find_stretches, min_words=min_words), T.StructType([key, *_longs("anchor", "kind", "start", "windows")]))
     seeds = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("kind").alias("a"), F.max("kind").alias("b"))
     seeds = materialize(seeds.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")))
     shared = materialize(stretches.join(seeds, "anchor"))
-    kinds = materialize(shared.groupBy("anchor", "kind", "mixed").agg(
+    return shared, materialize(shared.groupBy("anchor", "kind", "mixed").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("at")))
+
+
+def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """Columns `key` and `runs`: runs of windows (`start`, `windows`) in `texts` that stand elsewhere too."""
+    shared, kinds = _shared_stretches(texts, min_words)
     whole = shared.join(kinds.where("n > 1").select("anchor", "kind"), ["anchor", "kind"], "left_semi")
 
     # One stretch of each kind stands for all of them.
     ends = kinds.where("mixed").groupBy("at.key").agg(F.collect_set("at.start").alias("wanted"))
-    windows = materialize(texts.join(ends, "key").select("key", "text", "wanted").mapInArrow(
-        partial(_find_windows, min_words=min_words), T.StructType([key, *_longs("start", "high", "low")])))
-    again = materialize(windows.groupBy("high", "low").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Joined like the texts that the runs are for, so that Spark moves the texts only once.
+    windows = texts.join(ends, "key", "left").mapInArrow(
+        partial(_find_windows, min_words=min_words),
+        T.StructType([T.StructField("key", texts.schema["key"].dataType), *_longs("start", "high", "low")]))
+    again = windows.groupBy("high", "low").agg(F.count("*").alias("n")).where("n > 1").select("high", "low")
     single = windows.join(again, ["high", "low"], "left_semi").select("key", "start", F.lit(1).cast("long"))
-    return whole.select("key", "start", "windows").union(single).distinct()
+    return whole.select("key", "start", "windows").union(single).distinct().groupBy("key").agg(
+        F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
-def _spans(marks: list[dict] | None, min_words: int) -> list[tuple[int, int]]:
+def _spans(runs: list[dict] | None, min_words: int) -> list[tuple[int, int]]:
     """First word and word after the last of each maximal repeat, from runs of windows."""
     out: list[tuple[int, int]] = []
-    for start, windows in sorted((m["start"], m["windows"]) for m in marks or ()):
+    for start, windows in sorted((m["start"], m["windows"]) for m in runs or ()):
         stop = start + windows + min_words - 1
         if out and start <= out[-1][1]:
             out[-1] = out[-1][0], max(stop, out[-1][1])
@@ -203,13 +212,14 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     text alone decides what is removed from it.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    table = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("key"))
-    marks = materialize(repeated_windows(table.select("key", "text"), min_words).groupBy("key").agg(
-        F.collect_list(F.struct("start", "windows")).alias("marks")))
+    # Equal keys mean equal texts.  Copies of one text are dealt over many keys, to share out the work on them.
+    slot = F.lpad(F.pmod(F.xxhash64(id_column), F.lit(COPY_SLOTS)).cast("string"), 3, "0")
+    table = docs.select(F.col(id_column).alias("id"), text.alias("text"),
+                        F.unhex(F.md5(F.concat(text, slot))).alias("key"))
 
     def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            spans = [_spans(m, min_words) for m in batch.column("marks").to_pylist()]
+            spans = [_spans(m, min_words) for m in batch.column("runs").to_pylist()]
             left = [_without(t, s) for t, s in zip(as_bytes(batch.column("text")), spans, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([t for t, _ in left], pa.binary()).cast(pa.string()),
@@ -220,4 +230,4 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     out = [T.StructField(id_column, table.schema["id"].dataType), T.StructField("text", T.StringType()),
            *_longs("n_words", "n_removed"), T.StructField("repeats", T.ArrayType(T.StructType(_longs("first", "end"))))]
-    return table.join(marks, "key", "left").select("id", "text", "marks").mapInArrow(rebuilt, T.StructType(out))
+    return table.join(_repeated_runs(table, min_words), "key", "left").select("id", "text", "runs").mapInArrow(rebuilt, T.StructType(out))
