@@ -74,17 +74,35 @@ def _spread(prints: DataFrame) -> DataFrame:
 
 
 def _with_company(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The fingerprints that agree with another one on all but `max_bits` of `max_bits` + 4 bit blocks.
+    """The fingerprints that agree with one of another `cluster` on all but `max_bits` of `max_bits` + 4 bit blocks.
 
-    Every fingerprint within `max_bits` of another is among them, since each differing bit spoils
+    Every fingerprint within `max_bits` of such a one is among them, since each differing bit spoils
     one block at most.
     """
     blocks = np.array_split(np.arange(BITS), max_bits + 4)
     kept = _masks([tuple(b for block in some for b in block.tolist()) for some in combinations(blocks, 4)])
-    keys = _spread(prints).select("fingerprint", F.posexplode(kept).alias("which", "mask")).select(
-        "fingerprint", "which", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
-    shared = keys.groupBy("which", "key").agg(F.count("*").alias("n")).where("n > 1").select("which", "key")
-    return keys.join(shared, ["which", "key"], "left_semi").select("fingerprint").distinct()
+    keys = _spread(prints).select("fingerprint", "cluster", F.posexplode(kept).alias("which", "mask")).select(
+        "fingerprint", "cluster", "which", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+    shared = keys.groupBy("which", "key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).where("a != b")
+    return keys.join(shared.select("which", "key"), ["which", "key"], "left_semi").select("fingerprint").distinct()
+
+
+def _meet(prints: DataFrame, near: list[tuple[int, ...]], far: list[tuple[int, ...]]) -> DataFrame:
+    """Links between fingerprints that turn into the same variant when some of their bits are flipped.
+
+    All flip each set of bits in `near`; those with an odd bit count also flip the sets in `far`.
+    What meets at a variant is linked to one fingerprint that got there by a near way, so a group of
+    g fingerprints gives g - 1 links.
+    """
+    prints = _spread(prints)
+    emitted = prints.select("fingerprint", F.explode(_masks(near)).alias("mask"), F.lit(True).alias("near"))
+    if far:
+        emitted = emitted.union(prints.where(F.bit_count("fingerprint") % 2 == 1).select(
+            "fingerprint", F.explode(_masks(far)).alias("mask"), F.lit(False).alias("near")))
+    meeting = Window.partitionBy("variant")
+    return (emitted.select("fingerprint", "near", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
+            .withColumn("b", F.min(F.when(F.col("near"), F.col("fingerprint"))).over(meeting))
+            .where("b != fingerprint").select(F.col("fingerprint").alias("a"), "b").distinct())
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -92,31 +110,30 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     `prints` has distinct values in `fingerprint`.  Two fingerprints within an even number of bits
     meet half-way: each emits all variants within half the radius, and some variant is common to
-    both.  For an odd radius one of the two must go one bit further.  Their bit counts then have
-    different parity, so the fingerprints with an odd bit count do it; and as more than half of the
-    differing bits lie in one half of the word, they only change bits within one half.
+    both.  Such pairs are within the radius by construction, and a variant can't be reached by more
+    fingerprints than the ball around it holds, so no group grows with the data.
 
-    Everything that meets at a variant is linked to one fingerprint that reached it by the short
-    way.  Such pairs are within the radius by construction, so a group of g fingerprints gives
-    g - 1 links and none is lost.  A variant can't be reached by more fingerprints than the ball
-    around it holds, so no group grows with the data.
+    For an odd radius one of the two must go one bit further.  Their bit counts then have different
+    parity, so the fingerprints with an odd bit count do it; and as more than half of the differing
+    bits lie in one half of the word, they only change bits within one half.  That makes many
+    variants.  So fingerprints are first joined within the even radius below, and only those with
+    another cluster near them look further: in a dense group hardly any.
 
     Fingerprints that have no other one near them, by a cheaper test that can't miss any, emit
     nothing.
     """
     near = [bits for r in range(max_bits // 2 + 1) for bits in combinations(range(BITS), r)]
-    prints = _spread(_with_company(prints, max_bits))
-    emitted = prints.select("fingerprint", F.explode(_masks(near)).alias("mask"), F.lit(True).alias("near"))
-    if max_bits % 2:
-        half = range(BITS // 2)
-        far = [bits for bits in combinations(half, max_bits // 2 + 1)]
-        far += [tuple(b + BITS // 2 for b in bits) for bits in far]
-        emitted = emitted.union(prints.where(F.bit_count("fingerprint") % 2 == 1).select(
-            "fingerprint", F.explode(_masks(far)).alias("mask"), F.lit(False).alias("near")))
-    meeting = Window.partitionBy("variant")
-    return (emitted.select("fingerprint", "near", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
-            .withColumn("b", F.min(F.when(F.col("near"), F.col("fingerprint"))).over(meeting))
-            .where("b != fingerprint").select(F.col("fingerprint").alias("a"), "b").distinct())
+    prints = materialize(_with_company(prints.select("fingerprint", F.col("fingerprint").alias("cluster")), max_bits))
+    links = _meet(prints, near, [])
+    if max_bits % 2 == 0:
+        return links
+    joined = connected_components(links)
+    clusters = prints.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("cluster"))
+    far = [bits for bits in combinations(range(BITS // 2), max_bits // 2 + 1)]
+    far += [tuple(b + BITS // 2 for b in bits) for bits in far]
+    return joined.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).union(
+        _meet(_with_company(clusters, max_bits), near, far))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
