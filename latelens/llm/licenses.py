@@ -10,6 +10,9 @@ from latelens.llm.license_rules import RULES
 # Phrases that are always reported, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+# Detections of one rule whose lengths are added up together.
+BLOCK = 256
+
 # All that isn't a letter, a digit or a non-ASCII character separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -19,18 +22,14 @@ def _spaces(text: str) -> str:
 
 
 def _phrase_places(phrase: str) -> Column:
-    """Numbers of the words with which a phrase begins; the text is only cut where it holds the phrase."""
-    cut = f"split(line, '(?<= ){phrase}(?= )')"
+    """How often a phrase occurs, and the numbers of the words with which its first and last occurrence begin."""
     width = len(phrase.split())
     return F.expr(f"""
         CASE WHEN contains(line, ' {phrase} ') THEN
-            aggregate(slice({cut}, 1, size({cut}) - 1),
-                named_struct('word', -1L, 'places', array_repeat(0L, 0)),
-                (s, part) -> named_struct(
-                    'word', s.word + {_spaces('part')} + {width - 1},
-                    'places', s.places || array(s.word + {_spaces('part')})),
-                s -> s.places)
-        ELSE array_repeat(0L, 0) END""")
+            transform(array(split(line, '(?<= ){phrase}(?= )')), parts -> named_struct(
+                'n', size(parts) - 1, 'first', CAST({_spaces('parts[0]')} - 1 AS BIGINT),
+                'last', CAST({_spaces('line')} - {_spaces('element_at(parts, -1)')} - {width} AS BIGINT)))[0]
+        END""")
 
 
 def _any_keyword(keywords: set[str]) -> str:
@@ -42,28 +41,36 @@ def _any_keyword(keywords: set[str]) -> str:
 
 
 def _detections() -> str:
-    """All places where a rule's pattern fits whole words, for the rules whose keyword occurs."""
-    return """
+    """All places where a rule's pattern fits whole words, for the rules whose keyword occurs.
+
+    A detection starts after all text up to the one before it.  These lengths are added up in blocks,
+    so that the work stays in proportion to a text full of notices.
+    """
+    add = "0, (n, x) -> n + x"
+    return f"""
         flatten(transform(filter(rules, r -> contains(line, ' ' || r.keyword)), r ->
-            transform(regexp_extract_all(line, r.pattern, 0), (hit, i) -> named_struct(
-                'start', aggregate(slice(split(line, r.pattern), 1, i + 1), 0, (n, part) -> n + length(part))
-                         + aggregate(slice(regexp_extract_all(line, r.pattern, 0), 1, i), 0,
-                                     (n, part) -> n + length(part)),
-                'size', length(hit), 'priority', r.priority, 'label', r.label))))"""
+            flatten(transform(array(regexp_extract_all(line, r.pattern, 0)), hits ->
+            flatten(transform(array(transform(slice(split(line, r.pattern), 1, size(hits)),
+                                              (part, i) -> length(part) + length(hits[i]))), steps ->
+            flatten(transform(sequence(0, size(hits) div {BLOCK}), b ->
+            flatten(transform(array(aggregate(slice(steps, 1, b * {BLOCK}), {add})), before ->
+            transform(slice(hits, b * {BLOCK} + 1, {BLOCK}), (hit, i) -> named_struct(
+                'start', before + aggregate(slice(steps, b * {BLOCK} + 1, i + 1), {add}) - length(hit),
+                'size', length(hit), 'priority', r.priority, 'label', r.label))))))))))))"""
 
 
 def _outermost() -> str:
-    """Drop each detection that lies within another; where two cover the same words, the earlier rule wins."""
+    """Labels and greatest length of the detections that don't lie within another; of equal ones the earlier rule's."""
     return """
         aggregate(
             array_sort(found, (a, b) -> CASE
                 WHEN a.start != b.start THEN a.start - b.start
                 WHEN a.size != b.size THEN b.size - a.size
                 ELSE a.priority - b.priority END),
-            named_struct('until', 0, 'kept', slice(found, 1, 0)),
+            named_struct('until', 0, 'longest', 0, 'labels', array_repeat('', 0)),
             (s, d) -> IF(d.start + d.size <= s.until, s,
-                         named_struct('until', d.start + d.size, 'kept', s.kept || array(d))),
-            s -> s.kept)"""
+                         named_struct('until', d.start + d.size, 'longest', greatest(s.longest, d.size),
+                                      'labels', array_union(s.labels, array(d.label)))))"""
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -94,14 +101,15 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                             F.when(F.col("line") != "", table).alias("rules"), "line")
     found = placed.select("id", "n_words", *names.values(), F.when(
         F.col("line") != "", F.expr(_detections())).alias("found"))
-    kept = found.select("id", "n_words", F.concat(*names.values()).alias("places"), F.array_compact(F.array(*(
-        F.when(F.size(n) > 0, F.lit(PHRASES[p])) for p, n in names.items()))).alias("base"),
+    kept = found.select("id", "n_words", F.array_compact(F.array(*names.values())).alias("places"), F.array_compact(
+        F.array(*(F.when(F.col(n).isNotNull(), F.lit(PHRASES[p])) for p, n in names.items()))).alias("base"),
         F.when(F.size("found") > 0, F.expr(_outermost())).alias("found"))
     label_list = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    longest = F.coalesce(F.array_max(F.expr("transform(found, d -> d.size)")), F.lit(0))
-    others = F.coalesce(F.expr("transform(found, d -> d.label)"), F.expr("array_repeat('', 0)"))
+    longest = F.coalesce("found.longest", F.lit(0))
+    others = F.coalesce("found.labels", F.expr("array_repeat('', 0)"))
     return kept.select(
-        F.col("id").alias(id_column), "n_words", F.size("places").cast("long").alias("n_base"),
-        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+        F.col("id").alias(id_column), "n_words",
+        F.expr("aggregate(places, 0L, (n, p) -> n + p.n)").alias("n_base"),
+        F.array_min("places.first").alias("first_word"), F.array_max("places.last").alias("last_word"),
         label_list(F.col("base")).alias("base_labels"), label_list(F.concat("base", others)).alias("labels"),
         (longest / (longest + 6.0)).alias("score"))

@@ -28,9 +28,11 @@ def path_of(url: Column) -> Column:
 
 def _grams(sizes: tuple[int, ...]) -> Column:
     """Character runs of the host and of the path, told apart by a mark."""
-    runs = [f"transform(sequence(1, greatest(length({part}) + 3 - {n}, 1)), "
-            f"i -> concat('{part}', substring(concat('^', {part}, '$'), i, {n})))"
-            for part in ("host", "path") for n in sizes]
+    runs = [f"""
+        flatten(transform(array(split(concat('^', {part}, '$'), '')), letters -> concat({", ".join(
+            f"transform(sequence(1, greatest(size(letters) + 1 - {n}, 1)), "
+            f"i -> concat('{part}', array_join(slice(letters, i, {n}), '')))" for n in sizes)})))"""
+            for part in ("host", "path")]
     return F.expr("concat(" + ", ".join(runs) + ")")
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 # Rows of one list that a task holds together; larger lists are dealt over more tasks.
 TILE_ROWS = 8_192
 TILE_QUERIES = 2_048
+# Rows compared with all centres at once.
+SLICE_ROWS = 1_024
 
 
 @dataclass
@@ -27,6 +29,11 @@ class Index:
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors ** 2).sum(axis=1)[:, None] - 2 * vectors @ self.centres.T + (self.centres ** 2).sum(axis=1)
 
+    def own(self, vectors: np.ndarray) -> np.ndarray:
+        """The list that each vector belongs to."""
+        return np.concatenate([self.distances(vectors[at:at + SLICE_ROWS]).argmin(axis=1)
+                               for at in range(0, len(vectors), SLICE_ROWS)])
+
 
 def fit_index(sample: np.ndarray, lists: int, rounds: int = 12) -> Index:
     """Centres by k-means on a sample of vectors."""
@@ -100,7 +107,7 @@ def lists_to_read(table: DataFrame, index: Broadcast, k: int, recall: float, tri
                 far = (asked ** 2).sum(axis=1)[:, None] - 2 * asked @ v.T + (v ** 2).sum(axis=1)
                 far[ids[:, None] == batch.column("id").to_numpy()] = np.inf
                 scores = np.hstack([scores, far])
-                turns = np.hstack([turns, turn[:, index.value.distances(v).argmin(axis=1)]])
+                turns = np.hstack([turns, turn[:, index.value.own(v)]])
                 best = scores.argsort(axis=1)[:, :k]
                 scores, turns = np.take_along_axis(scores, best, 1), np.take_along_axis(turns, best, 1)
         query, place = np.nonzero(np.isfinite(scores))
@@ -123,12 +130,16 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_column: str = "vec_i
     other vectors exist in the lists it reads.  Vectors that are null, zero, of another length than
     most, or that hold null or non-finite components take no part; neither do null ids.
 
+    Rows that repeat an id and its vector count once.  A query id with several vectors asks with the
+    least one, and a neighbour with several stands at its smallest distance.
+
     Every vector is put into the list of its nearest centre, and a query reads the lists whose centres
     are nearest: `probes` of them, or more where the table needs more for the share `recall` of the true
     neighbours, which is measured on `trials` queries.  The less the vectors cluster, the more lists
     that takes, up to nearly all.  Centres are fitted on at most `sample_rows` rows, picked by a hash.
     Lists are dealt over tasks in tiles of bounded size, so that one very common vector doesn't fill
-    a task; each tile gives at most `k` rows for a query.
+    a task; each tile gives at most `k` rows for a query.  With `probes` no smaller than the number of lists
+    and a very large `doubt`, every row is compared in full and the result is exact.
     """
     table = vectors.select(F.col(id_column).cast("long").alias("id"),
                            F.col(vector_column).cast("array<double>").alias("v"), queries.alias("asks"))
@@ -148,32 +159,39 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_column: str = "vec_i
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                far = index.value.distances(np.stack(batch.column("v").to_numpy(zero_copy_only=False)))
-                order = list(far.argmin(axis=1)[:, None].astype(np.int32))
+                v = np.stack(batch.column("v").to_numpy(zero_copy_only=False))
+                order = list(index.value.own(v)[:, None].astype(np.int32))
                 for i in np.flatnonzero(batch.column("asks").fill_null(False).to_numpy(zero_copy_only=False)):
-                    order[i] = np.argsort(far[i], kind="stable")[:reads].astype(np.int32)
+                    far = index.value.distances(v[i:i + 1])[0]
+                    order[i] = np.argsort(far, kind="stable")[:reads].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order)],
                                                  names=["id", "v", "asks", "lists"])
 
     near = table.mapInArrow(placed, "id long, v array<double>, asks boolean, lists array<int>")
-    counts = near.groupBy(F.col("lists")[0].alias("list")).agg(
-        F.count("*").alias("n"), F.count_if("asks").alias("asking")).collect()   # one row for each centre
-    total_asking = sum(r["asking"] for r in counts)
-    tiles = F.create_map(*(F.lit(x) for r in counts for x in (r["list"], -(-r["n"] // TILE_ROWS))))
-    query_tiles = max(1, -(-total_asking // TILE_QUERIES))
+    # One row for each centre: the rows in its list, and the queries that read it.
+    counts = near.select("asks", F.posexplode("lists").alias("nth", "list")).groupBy("list").agg(
+        F.count_if(F.col("nth") == 0).alias("n"), F.count_if("asks").alias("asking")).where("n > 0 and asking > 0").collect()
+    if not counts:
+        return spark.createDataFrame([], schema)
+    per_list = lambda count, size: F.create_map(*(F.lit(x) for r in counts for x in (r["list"], -(-r[count] // size))))
+    tiles, query_tiles = per_list("n", TILE_ROWS)[F.col("list")], per_list("asking", TILE_QUERIES)[F.col("list")]
     tile_of = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), n).cast("int")
-    row_side = near.select("id", "v", F.lit(False).alias("asks"), F.col("lists")[0].alias("list")).select(
-        "*", tile_of(tiles[F.col("list")], 1).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_tiles - 1))).alias("query_tile"))
-    query_side = near.where("asks").select("id", "v", "asks", F.explode("lists").alias("list")).where(
-        tiles[F.col("list")].isNotNull()).select(
-        "*", F.explode(F.sequence(F.lit(0), (tiles[F.col("list")] - 1).cast("int"))).alias("tile"),
-        tile_of(F.lit(query_tiles), 2).alias("query_tile"))
+    upto = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
+    row_side = near.select("id", "v", F.lit(False).alias("asks"), F.col("lists")[0].alias("list")).where(
+        query_tiles.isNotNull()).select("*", tile_of(tiles, 1).alias("tile"), upto(query_tiles).alias("query_tile"))
+    # Repeated rows of a query ask once.
+    asking = near.where("asks").groupBy("id").agg(F.min(F.struct("v", "lists")).alias("q"))
+    query_side = asking.select("id", "q.v", F.lit(True).alias("asks"), F.explode("q.lists").alias("list")).where(
+        tiles.isNotNull()).select("*", upto(tiles).alias("tile"), tile_of(query_tiles, 2).alias("query_tile"))
 
     def searched(group: pa.Table) -> pa.Table:
         ids, asks = group.column("id").to_numpy(), group.column("asks").to_numpy(zero_copy_only=False).astype(bool)
         v = np.stack(group.column("v").to_numpy())
-        rows, row_ids, asked, own = v[~asks], ids[~asks], v[asks], ids[asks]
+        asked, own = v[asks], ids[asks]
+        # Repeated rows are one neighbour; they lie in the same list and tile.
+        once = np.unique(np.column_stack([ids[~asks].view(np.float64), v[~asks]]).view(f"V{8 * v.shape[1] + 8}"),
+                         return_index=True)[1]
+        rows, row_ids = v[~asks][once], ids[~asks][once]
         out = [[], [], []]
         if len(rows) and len(asked):
             turned = scan(asked @ index.value.rotation, rows @ index.value.rotation, row_ids, own, k, block, doubt)
@@ -189,6 +207,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_column: str = "vec_i
 
     hits = row_side.union(query_side.select(row_side.columns)).groupBy("list", "tile", "query_tile").applyInArrow(
         searched, "query_id long, id long, score double")
+    hits = hits.groupBy("query_id", "id").agg(F.min("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy("score", "id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_column), "score")

@@ -62,3 +62,12 @@ def test_empty_table_and_repeated_rows(spark):
     assert scan(spark, []) == []
     df = spark.createDataFrame([(None, "cc by nc", "x", 1)] * 2, SCHEMA)
     assert [r.n_base for r in scan_licenses(df).collect()] == [1, 1]
+
+
+def test_a_long_text_full_of_notices(spark):
+    text = "Released under the MIT License. cc by nc; see the GPL version 3 " * 16_000
+    assert len(text) > 1_000_000
+    one, many = scan(spark, [text[:64], text])
+    assert (many["n_words"], many["n_base"]) == (one["n_words"] * 16_000, 32_000)
+    assert (many["first_word"], many["last_word"]) == (1, 5 + 13 * 15_999)
+    assert many["labels"] == one["labels"] and many["score"] == one["score"]

@@ -5,7 +5,8 @@ from latelens.llm.urls import RULES, judge_urls
 URLS = [None, "", "no address", "http://", "https://a.example.NET/en/1", "https://example.net/en", "https://x.net",
         "https://x.net/", "ftp://x.net?q=/a", "http://badexample.net/en/", "http://www.example.com/de/5?x#y",
         "http://example.com/DE/5", "http://fr.org/fr/", "http://ÉX.org/fr/a b", "a://b://c/d", "http://net/x",
-        "http://best-casino.test/en/1", "http://cityhistory.test/en/1", "http://u@h:80/p\nq#r", "http://org/fr/x", "x" * 50_000]
+        "http://best-casino.test/en/1", "http://cityhistory.test/en/1", "http://u@h:80/p\nq#r", "http://org/fr/x", "x" * 50_000,
+        "http://long.test/" + "de/x" * 250_000]
 
 
 def expected(url):

@@ -59,3 +59,16 @@ def test_odd_rows(spark):
             (25, [float("inf")] * 8), (None, [1.0] * 8), (4, [1.0]), (30, []), (35, [2.0] * 8)]
     assert found(spark, rows) == exact(rows, lambda i: i % 5 == 0, 10)
     assert found(spark, []) == {} and found(spark, [(5, [1.0] * 8)]) == {}
+
+
+def test_repeated_rows_ask_once_and_are_one_neighbour(spark):
+    rows = clustered(3, 200)
+    want = exact(rows, lambda i: i % 5 == 0, 10)
+    assert found(spark, rows + rows[:120] + rows[:40]) == want
+
+
+def test_lists_without_queries_are_left_out(spark):
+    rows = [(i * 5 + 1, v) for i, v in clustered(6, 900)] + [(0, [9.0] * 8)]
+    got = found(spark, rows, rows_per_list=20, probes=3, recall=0.1)
+    assert list(got) == [0] and len(got[0]) == 10
+    assert found(spark, rows[:-1]) == {}
