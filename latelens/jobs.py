@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from latelens.operators import approx as AP
 from latelens.operators import audit as AU
 from latelens.operators import couriers as CR
+from latelens.operators import forecast as FC
+from latelens.operators import fulfilment as FU
 from latelens.operators import history as H
 from latelens.operators import insights as I
 from latelens.operators import inventory as INV
 from latelens.operators import kpis as K
 from latelens.operators import planning as PL
+from latelens.operators import spelling as SP
 from latelens.operators import warehouses as WH
 from latelens.plans import export as EX
 from latelens.plans import report as RP
@@ -31,6 +34,7 @@ from latelens.session import materialize, output_root, spread
 from latelens.sources import sinks as SK
 from latelens.sources import tables as TB
 from latelens.streaming import order_stream as OS
+from latelens.streaming import region_alerts as RA
 from latelens.streaming import validation as VA
 
 
@@ -389,6 +393,10 @@ def stream_region_watch(spark, data_dir):
     return OS.run_region_watch(*_stream_args(spark, data_dir))
 
 
+def stream_region_alerts(spark, data_dir):
+    return RA.run_region_alerts(*_stream_args(spark, data_dir))
+
+
 def stream_deduplicated_analysis(spark, data_dir):
     layout = OS.run_deduplicated(*_stream_args(spark, data_dir))
     return spark.read.parquet(layout.sink("deduplicated"))
@@ -424,3 +432,20 @@ def courier_rerouting_simulation(spark, data_dir):
 def stock_drawdown(spark, data_dir):
     posted = VA.parsed_orders(VA.with_validation(spread(_feed_table(spark, data_dir))))
     return PL.stock_drawdown(posted, _t(spark, data_dir, "inventory"), _t(spark, data_dir, "warehouses"))
+
+
+def stock_transfer_plan(spark, data_dir):
+    return PL.stock_transfer_plan(_report(spark, data_dir), _t(spark, data_dir, "inventory"),
+                                  _t(spark, data_dir, "warehouses"))
+
+
+def fulfilment_plan(spark, data_dir):
+    return FU.fulfilment_plan(_orders(spark, data_dir), _t(spark, data_dir, "inventory"), _t(spark, data_dir, "warehouses"))
+
+
+def stockout_forecast(spark, data_dir):
+    return FC.stockout_forecast(_orders(spark, data_dir), _t(spark, data_dir, "inventory"))
+
+
+def order_spelling_repair(spark, data_dir):
+    return SP.order_spelling_repair(*_four(spark, data_dir))

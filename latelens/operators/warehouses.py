@@ -58,7 +58,7 @@ def warehouse_candidates(orders: DataFrame, inventory: DataFrame, warehouses: Da
         "order_id", "product_sku", "quantity", *POSITION_FIELDS, *SITE_COLUMNS)
 
 
-def _site_factors(p: str, customer_region: str = "customer_region", quantity: str = "quantity"):
+def site_factors(p: str, customer_region: str = "customer_region", quantity: str = "quantity"):
     """Site factors for a position whose fields are reached through the SQL prefix p
     (``""`` for plain columns, ``"site."`` for a struct, ``"p."`` for a lambda variable)."""
     risk = stockout_risk(f"{p}available_quantity", f"{p}safety_stock_level", f"{p}reorder_point")
@@ -73,7 +73,7 @@ def score_warehouse_candidates(orders: DataFrame, inventory: DataFrame, warehous
             .join(inventory.select("product_sku", *POSITION_FIELDS), "product_sku", "inner")
             .where(F.col("available_quantity") >= F.col("quantity"))
             .join(warehouses.select("warehouse_id", *SITE_COLUMNS), "warehouse_id", "left"))
-    fs = _site_factors("")
+    fs = site_factors("")
     score = clamp100(total(fs))
     cand = cand.withColumn("selection_score", col(score))
     return cand.select(
@@ -100,7 +100,7 @@ def best_site(customer_region: str = "customer_region", quantity: str = "quantit
     Highest clamped score wins; ties go to the smaller warehouse id, then more
     stock, then less safety stock, then a lower reorder point.
     """
-    score = clamp100(total(_site_factors("p.", customer_region, quantity)))
+    score = clamp100(total(site_factors("p.", customer_region, quantity)))
     return col(
         f"array_min(transform(filter(_positions, p -> p.available_quantity >= {quantity}), "
         f"p -> named_struct('k0', -{score}, 'k1', p.warehouse_id, 'k2', -p.available_quantity, "
@@ -128,7 +128,7 @@ def with_site_result(df: DataFrame, site: str, sku_known: str, out: str = "_wh")
     built from them, so the places that read the score never re-evaluate the
     factor rules.
     """
-    fs = _site_factors(f"{site}.")
+    fs = site_factors(f"{site}.")
     has = f"{site} IS NOT NULL"
     df = df.withColumns({
         "_s_score": col(f"CASE WHEN {has} THEN {clamp100(total(fs))} ELSE CAST(0 AS BIGINT) END"),
@@ -236,7 +236,7 @@ def site_winners(keys: DataFrame, inventory: DataFrame, warehouses: DataFrame) -
     pairs = keys.join(p, keys["product_sku"] == p["_sku"], "left")
     pairs = pairs.withColumns({
         "_q": col("coalesce(_p.available_quantity >= quantity, false)"),
-        "_score": col(clamp100(total(_site_factors("_p.")))),
+        "_score": col(clamp100(total(site_factors("_p.")))),
     })
     w = Window.partitionBy(*SITE_KEY).orderBy(
         F.desc("_q"), F.desc("_score"), F.asc("_p.warehouse_id"), F.desc("_p.available_quantity"),

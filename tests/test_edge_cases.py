@@ -49,7 +49,7 @@ def test_null_region_gets_only_national(spark):
 def test_no_couriers_is_an_error(spark):
     orders, _, _, _ = frames(spark)
     empty = spark.createDataFrame([], TABLE_SCHEMAS["couriers"])
-    with pytest.raises(Exception, match="couriers table is empty"):
+    with pytest.raises(Exception, match="no courier is left"):
         CR.recommend_courier(orders, empty).collect()
 
 
