@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from latelens import jobs
+from latelens.operators import planning
 from latelens.operators.late_model import model_quality
 from latelens.operators.planning import courier_rerouting_simulation, stock_drawdown
 from latelens.operators.warehouses import recommend_warehouse
@@ -56,6 +57,18 @@ def test_each_order_gets_the_site_that_earlier_orders_left(spark):
                                          site is not None)
 
 
+def test_best_sellers_in_stretches_of_time(spark, monkeypatch):
+    _, wh, inv, _ = frames(spark)
+    deal = random.Random(5)
+    posted = [(i, START + dt.timedelta(seconds=20 * i), f"P-{i}", deal.choice("AAAAABBCZ"), deal.choice([1, 1, 2, 4, 20, 0, -3]),
+               deal.choice(["North", "West", None])) for i in range(900)]
+    feed = spark.createDataFrame(posted, FEED)
+    whole = sorted(map(tuple, stock_drawdown(feed, inv, wh).collect()))
+    for size in (30, 250):
+        monkeypatch.setattr(planning, "PART_ORDERS", size)
+        assert sorted(map(tuple, stock_drawdown(feed, inv, wh).collect())) == whole
+
+
 def test_stock_is_never_overdrawn(spark, small_dir):
     filled = jobs.stock_drawdown(spark, small_dir).where("can_fulfill")
     assert filled.count() > 0
