@@ -6,9 +6,8 @@ at an anchor that occurs twice.  Windows that share an anchor form a stretch of
 
 Two occurrences of an anchor are first extended both ways over their whole stretches: if these
 agree, all their windows are repeats.  Where they differ, as at the ends of a repeated passage, each
-anchor is extended window by window.  Repeats that touch join up to
-maximal ones.  Occurrences are counted, never paired, so a passage that stands in a million
-documents costs a million rows.
+anchor is extended window by window.  Repeats that touch join up to maximal ones.  Occurrences are
+counted, never paired, so a passage that stands in a million documents costs a million rows.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from latelens.llm.texts import NOT_BLANK, SLICE_BYTES, as_bytes, mix, slices, wo
 from latelens.session import materialize
 
 SEED_WORDS = 8
+# Keys over which copies of one text are dealt.
 COPY_SLOTS = 256
 
 _BLANK = re.compile(rb"[ \t-\r]")
@@ -228,6 +228,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
                  pa.array([[{"first": a, "end": b} for a, b in s] for s in spans], SPANS)],
                 names=[id_column, "text", "n_words", "n_removed", "repeats"])
 
+    spans_type = T.ArrayType(T.StructType(_longs("first", "end")))
     out = [T.StructField(id_column, table.schema["id"].dataType), T.StructField("text", T.StringType()),
-           *_longs("n_words", "n_removed"), T.StructField("repeats", T.ArrayType(T.StructType(_longs("first", "end"))))]
+           *_longs("n_words", "n_removed"), T.StructField("repeats", spans_type)]
     return table.join(_repeated_runs(table, min_words), "key", "left").select("id", "text", "runs").mapInArrow(rebuilt, T.StructType(out))

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Rows of one list that a task holds together; larger lists are dealt over more tasks.
 TILE_ROWS = 8_192
