@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from latelens.operators import approx as AP
 from latelens.operators import audit as AU
 from latelens.operators import couriers as CR
+from latelens.operators import delivery_patterns as DP
 from latelens.operators import forecast as FC
 from latelens.operators import fulfilment as FU
 from latelens.operators import history as H
@@ -346,6 +347,14 @@ def delivery_lateness_trend(spark, data_dir):
     return H.delivery_lateness_trend(_t(spark, data_dir, "delivery_history"), _t(spark, data_dir, "shop_orders"))
 
 
+def courier_lateness_periods(spark, data_dir):
+    return DP.courier_lateness_periods(_t(spark, data_dir, "delivery_history"), _t(spark, data_dir, "shop_orders"))
+
+
+def open_order_chances(spark, data_dir):
+    return DP.open_order_chances(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "delivery_history"))
+
+
 def duplicate_order_audit(spark, data_dir):
     return AU.duplicate_order_audit(_t(spark, data_dir, "shop_orders"))
 
