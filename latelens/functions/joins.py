@@ -20,6 +20,12 @@ def row_bytes(df: DataFrame) -> int:
     return df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
 
 
+def fits_broadcast(computed: DataFrame) -> bool:
+    """Whether a table that has been computed is within the session's bound for broadcasts."""
+    limit = int(computed.sparkSession.conf.get("latelens.broadcast.maxBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return row_bytes(computed) <= limit
+
+
 def join_lookup(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `lookup` (unique on `keys`, nulls matching nulls) to `big`, keeping big's columns.
 
@@ -30,11 +36,9 @@ def join_lookup(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     this choice up front, because the lookup's size is only known once it
     has been computed.
     """
-    spark = big.sparkSession
-    limit = int(spark.conf.get("latelens.broadcast.maxBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
     # Fresh names on the lookup side: it may derive from the same table as `big`.
     small = materialize(lookup.select(*[F.col(c).alias(f"_lk_{c}") for c in lookup.columns]))
-    if row_bytes(small) <= limit:
+    if fits_broadcast(small):
         small = F.broadcast(small)
     cond = None
     for k in keys:

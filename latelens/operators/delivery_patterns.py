@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latelens.operators.history import delivery_lateness_trend
+from latelens.operators.history import distinct_deliveries
 from latelens.session import materialize
 
 WEEK_DAYS = 7
@@ -72,11 +72,11 @@ def steady_periods(late: np.ndarray, total: np.ndarray) -> list[int]:
 
 
 def _periods(weeks: pd.DataFrame) -> pd.DataFrame:
-    weeks = weeks.sort_values("delivery_week", ignore_index=True)
+    weeks = weeks.sort_values("order_week", ignore_index=True)
     starts = steady_periods(weeks["late_deliveries"].to_numpy(), weeks["deliveries"].to_numpy())
     period = np.searchsorted(starts, weeks.index, side="right")
     return weeks.groupby(period).agg(
-        courier_id=("courier_id", "first"), first_week=("delivery_week", "min"), last_week=("delivery_week", "max"),
+        courier_id=("courier_id", "first"), first_week=("order_week", "min"), last_week=("order_week", "max"),
         deliveries=("deliveries", "sum"), late_deliveries=("late_deliveries", "sum"))
 
 
@@ -84,13 +84,18 @@ def courier_lateness_periods(history: DataFrame, orders: DataFrame) -> DataFrame
     """Periods in which each courier's share of late deliveries was steady, and its change from one to the next.
 
     A courier with one row never changed; otherwise `first_week` of a later row is the week of a change,
-    and `late_rate_change` its size in percentage points.  Weeks are those of delivery_lateness_trend();
-    deliveries of unknown orders have no week and are left out.
+    and `late_rate_change` its size in percentage points.
+
+    Weeks start on Monday and are those in which the orders were placed (first, if amended).  By week of
+    arrival, slow deliveries would be missing from the first weeks on record and fill the last ones, which
+    looks like a change.  Deliveries of unknown orders have no week and are left out.
 
     Deliveries are counted per courier and week before a courier's weeks meet in one task.
     """
-    weeks = delivery_lateness_trend(history, orders).where("delivery_week IS NOT NULL").select(
-        "courier_id", "delivery_week", "deliveries", "late_deliveries")
+    placed = orders.groupBy("order_id").agg(F.trunc(F.min("order_date"), "week").alias("order_week"))
+    late = F.col("actual_delivery_days") > F.col("promised_delivery_days")
+    weeks = distinct_deliveries(history).join(placed, "order_id").groupBy("courier_id", "order_week").agg(
+        F.count("*").alias("deliveries"), F.count_if(late).alias("late_deliveries"))
     periods = weeks.groupBy("courier_id").applyInPandas(
         _periods, "courier_id string, first_week date, last_week date, deliveries bigint, late_deliveries bigint")
     rate = F.col("late_deliveries") * F.lit(100.0) / F.col("deliveries")

@@ -68,11 +68,11 @@ def test_periods_are_the_likeliest_of_all_cuts():
 
 
 def test_week_of_a_change(spark):
-    # c1 is late once in ten deliveries for three weeks, then eight times; c2 never changes.
+    # c1 is late once in ten deliveries for three weeks, then eight times; c2 never changes.  Late ones arrive a week later.
     rows = [(f"{c}-{week}-{i}", c, week, i < (8 if c == "c1" and week >= 3 else 1))
             for c in ("c1", "c2") for week in range(6) for i in range(10)]
     orders = _orders(spark, [(o, "N", 7 * week) for o, _, week, _ in rows])
-    history = _history(spark, [(o, c, 3 if late else 1, 2) for o, c, _, late in rows] + [("unknown", "c2", 9, 1)])
+    history = _history(spark, [(o, c, 9 if late else 1, 2) for o, c, _, late in rows] + [("unknown", "c2", 9, 1)])
     week = lambda n: MONDAY + dt.timedelta(7 * n)
     assert sorted(tuple(r) for r in courier_lateness_periods(history, orders).collect()) == [
         ("c1", week(0), week(2), 30, 3, 10.0, None), ("c1", week(3), week(5), 30, 24, 80.0, 70.0),
