@@ -97,6 +97,30 @@ def test_deduplicated_stream_keeps_first_arrival(spark, tmp_path, feed_dir):
     assert first[1] == BASE + dt.timedelta(minutes=1)
 
 
+def test_many_redelivered_events_count_once_without_python_per_event(spark, tmp_path):
+    _, wh, inv, cr = frames(spark)
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "dedup")
+    # Invented postings: each comes twice in one file, the later arrival first, and once more in the next.
+    again = [(i, at + dt.timedelta(hours=1), *rest) for i, at, *rest in (_posting(i, f"W{i}") for i in range(300))]
+    _write(spark, feed, "a", again + [_posting(i, f"W{i}") for i in range(300)])
+    OS.run_deduplicated(spark, feed + "/*", wh, inv, cr, root)
+    _write(spark, feed, "b", [(i, BASE - dt.timedelta(days=1), *rest) for i, _, *rest in again] + [_posting(300, "W300")])
+    layout = OS.run_deduplicated(spark, feed + "/*", wh, inv, cr, root)
+    rows = spark.read.parquet(layout.sink("deduplicated")).select("event_id", "received_at").collect()
+    assert sorted(map(tuple, rows)) == [(i, BASE + dt.timedelta(minutes=i)) for i in range(301)]
+    plan = OS.marked_arrivals(OS.read_feed(spark, feed + "/*"))._jdf.queryExecution().toString()
+    assert "Deduplicate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_replayed_batch_of_first_arrivals_is_stored_once(spark, tmp_path, feed_dir, monkeypatch):
+    layout = OS.StreamLayout(str(tmp_path / "s"))
+    for n in range(2):  # Another checkpoint has batch 0 run again, as after a crash before it was committed.
+        monkeypatch.setattr(OS.StreamLayout, "checkpoint", lambda self, name, n=n: str(tmp_path / f"checkpoint{n}"))
+        OS.run_until_caught_up(OS.start_first_arrivals(OS.read_feed(spark, feed_dir + "/*"), layout))
+    stored = spark.read.schema(OS.FEED_SCHEMA).parquet(layout.sink("first_arrivals") + "/*")
+    assert sorted(r.event_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_running_kpis_and_daily_counts(spark, tmp_path, feed_dir):
     _, wh, inv, cr = frames(spark)
     k = OS.run_running_kpis(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / "k"), 1).collect()[0]
