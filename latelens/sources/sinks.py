@@ -18,10 +18,10 @@ CSV_FILE_ROWS = 500_000
 
 
 def write_output(df: DataFrame, path: str, fmt: str) -> str:
-    """Write df as headed CSV or JSON records to a new folder; return its path."""
+    """Write df as headed CSV (gzip files) or JSON records to a new folder; return its path."""
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w.options(**CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
+        w.options(**CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=CSV_FILE_ROWS, compression="gzip").csv(path)
     elif fmt == "json":
         w.option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
     else:

@@ -141,3 +141,12 @@ def test_csv_table_equals_the_stored_one(spark, tmp_path):
             TB.load_csv_table(spark, str(tmp_path / name), "shop_orders").collect()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         TB.load_csv_table(spark, str(tmp_path), "inventory")
+
+
+def test_csv_outputs_take_a_fraction_of_their_text(spark, tmp_path):
+    text = "Chosen for its region, its stock and its room"
+    path = SK.write_output(spark.range(20_000).select(F.lit(text).alias("reason"), "id").coalesce(1), str(tmp_path / "t"), "csv")
+    files = [f for f in os.scandir(path) if f.name.startswith("part-")]
+    assert sum(f.stat().st_size for f in files) < 20_000 * len(text) / 5
+    back = SK.read_csv(spark, path, spark.range(0).select(F.lit(text).alias("reason"), "id").schema)
+    assert back.where(F.col("reason") == text).agg(F.countDistinct("id")).first()[0] == 20_000
