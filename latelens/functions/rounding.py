@@ -20,6 +20,17 @@ def round2_half_even_scaled(c: Column) -> Column:
     return F.rint(c * F.lit(100.0)) / F.lit(100.0)
 
 
+def money_parts(c: Column) -> tuple[Column, Column]:
+    """A money column as an exact decimal, and as a double where it is too large to be money; else null."""
+    usual = F.abs(c) < F.lit(1e18)
+    return F.when(usual, c).cast("decimal(38,2)"), F.when(~usual, c.cast("double"))
+
+
+def money_total(usual: Column, huge: Column) -> Column:
+    """Sum of money_parts(), or of sums of them."""
+    return F.coalesce(F.sum(usual), F.lit(0).cast("decimal(38,2)")).cast("double") + F.coalesce(F.sum(huge), F.lit(0.0))
+
+
 def money_sum(c: Column) -> Column:
     """Sum of a money column that does not depend on row order.
 
@@ -27,9 +38,7 @@ def money_sum(c: Column) -> Column:
     every partitioning; nulls add nothing and an empty sum is 0.  Values too
     large to be money are added as doubles, so that none of them stops a job.
     """
-    usual = F.abs(c) < F.lit(1e18)
-    exact = F.coalesce(F.sum(F.when(usual, c).cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)")).cast("double")
-    return exact + F.coalesce(F.sum(F.when(~usual, c.cast("double"))), F.lit(0.0))
+    return money_total(*money_parts(c))
 
 
 def safe_pct(n: Column, d: Column) -> Column:

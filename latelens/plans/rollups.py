@@ -1,9 +1,8 @@
 """Every order-level summary from one pass over the report.
 
-The KPIs and the five summaries group the same report by different keys.  One
-aggregation over grouping sets computes all of them together: the report is
-read once, each row is expanded once per grouping set and immediately
-partially aggregated, and only a few rows per group and task are shuffled.
+The KPIs and the five summaries group the same report by different keys.  The
+report is read once and added up by all keys together; grouping sets over these
+few cells then give all summaries, so no order is expanded once per summary.
 The result is small (one row per group), so it is materialised once and then
 sliced into each summary, and leaders are taken from the slices.
 """
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latelens.functions.rounding import money_sum, round2_exact, round2_half_even_scaled, safe_pct
+from latelens.functions.rounding import money_parts, money_total, round2_exact, round2_half_even_scaled, safe_pct
 from latelens.operators import kpis as K
 
 KEYS = ["exception_type", "owning_team",
@@ -37,35 +36,35 @@ def _gid(cols: list[str]) -> int:
 
 
 def report_rollups(report: DataFrame) -> DataFrame:
-    at_risk = K._at_risk()
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        K._cnt(F.col("is_exception")).alias("n_exc"),
-        K._cnt(K.PRIO() == "P1").alias("n_p1"), K._cnt(K.PRIO() == "P2").alias("n_p2"),
-        K._cnt(K.PRIO() == "P3").alias("n_p3"), K._cnt(K.PRIO() == "P4").alias("n_p4"),
-        K._cnt(K.CAT() == "High").alias("n_high"), K._cnt(K.CAT() == "Critical").alias("n_crit"),
-        K._cnt(at_risk).alias("n_risk"),
-        F.avg("delay_risk_score").alias("avg_score"),
-        money_sum(F.when(at_risk, F.col("order_value"))).alias("rev_risk"),
-        money_sum(F.when(K.PRIO().isin("P1", "P2"), F.col("order_value"))).alias("rev_p12"),
-        K._cnt(~F.col("is_exception")).alias("n_clean"),
-        K._cnt(K.CAT().isin("Low", "Medium")).alias("n_otif"),
-        K._cnt(F.col("escalation_required")).alias("n_esc"),
-        K._cnt(at_risk & (F.col("customer_tier") == "Platinum")).alias("n_plat"),
-        K._cnt(at_risk & (F.col("customer_tier") == "Gold")).alias("n_gold"),
-        K._cnt(K.ETYPE().isin("Stockout Risk", "Inventory Shortage")).alias("n_stockout"),
-        K._cnt(K.ETYPE() == "Warehouse Congestion").alias("n_congestion"),
-        K._cnt(K.ETYPE() == "Courier Delay").alias("n_courier"),
-        K._cnt(K.ETYPE() == "Manual Review Required").alias("n_review"),
-        F.coalesce(F.bool_or((K.CAT() == "Critical") | (K.PRIO() == "P1")), F.lit(False)).alias("any_red"),
-        F.coalesce(F.bool_or((K.CAT() == "High") | (K.PRIO() == "P2")), F.lit(False)).alias("any_amber"),
-        money_sum(F.col("order_value")).alias("revenue_total"),
-        F.avg("warehouse_utilization_rate").alias("avg_util"),
-        F.avg("courier_on_time_rate").alias("avg_on_time"),
-        F.avg("courier_delay_rate").alias("avg_delay_rate"),
-        F.grouping_id().alias("_gid"),
-    ]
-    return report.groupingSets([[F.col(c) for c in s] for s in SETS.values()], *KEYS).agg(*aggs)
+    """One row per group of each of the SETS."""
+    at_risk, order_value = K._at_risk(), F.col("order_value")
+    counts = {
+        "n": F.lit(True), "n_exc": F.col("is_exception"),
+        "n_p1": K.PRIO() == "P1", "n_p2": K.PRIO() == "P2", "n_p3": K.PRIO() == "P3", "n_p4": K.PRIO() == "P4",
+        "n_high": K.CAT() == "High", "n_crit": K.CAT() == "Critical", "n_risk": at_risk,
+        "n_clean": ~F.col("is_exception"), "n_otif": K.CAT().isin("Low", "Medium"), "n_esc": F.col("escalation_required"),
+        "n_plat": at_risk & (F.col("customer_tier") == "Platinum"), "n_gold": at_risk & (F.col("customer_tier") == "Gold"),
+        "n_stockout": K.ETYPE().isin("Stockout Risk", "Inventory Shortage"),
+        "n_congestion": K.ETYPE() == "Warehouse Congestion", "n_courier": K.ETYPE() == "Courier Delay",
+        "n_review": K.ETYPE() == "Manual Review Required",
+    }
+    means = {"avg_score": "delay_risk_score", "avg_util": "warehouse_utilization_rate",
+             "avg_on_time": "courier_on_time_rate", "avg_delay_rate": "courier_delay_rate"}
+    money = {"rev_risk": F.when(at_risk, order_value), "rev_p12": F.when(K.PRIO().isin("P1", "P2"), order_value),
+             "revenue_total": order_value}
+    flags = {"any_red": (K.CAT() == "Critical") | (K.PRIO() == "P1"), "any_amber": (K.CAT() == "High") | (K.PRIO() == "P2")}
+
+    cells = report.groupBy(*KEYS).agg(
+        *[K._cnt(c).alias(n) for n, c in counts.items()],
+        *[f.alias(n) for n, c in means.items() for n, f in ((f"{n}_sum", F.sum(F.col(c).cast("double"))), (f"{n}_of", F.count(c)))],
+        *[F.sum(part).alias(f"{n}_{kind}") for n, c in money.items() for kind, part in zip(("usual", "huge"), money_parts(c), strict=True)],
+        *[F.bool_or(c).alias(n) for n, c in flags.items()])
+    return cells.groupingSets([[F.col(c) for c in s] for s in SETS.values()], *KEYS).agg(
+        *[F.sum(n).alias(n) for n in counts],
+        *[F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_of")).alias(n) for n in means],
+        *[money_total(F.col(f"{n}_usual"), F.col(f"{n}_huge")).alias(n) for n in money],
+        *[F.coalesce(F.bool_or(n), F.lit(False)).alias(n) for n in flags],
+        F.grouping_id().alias("_gid"))
 
 
 def _slice(rollups: DataFrame, name: str) -> DataFrame:

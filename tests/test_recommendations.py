@@ -107,3 +107,8 @@ def test_shared_pass_equals_kpis_and_top_risks(report):
     roll = RU.report_rollups(report)
     assert RU.kpis(roll).collect() == K.logistics_kpis(report).collect()
     assert RU.top_risks(roll).collect() == I.top_risks(report).collect()
+
+
+def test_orders_are_added_up_before_they_are_grouped_for_each_summary(report):
+    plan = RU.report_rollups(report)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Expand"):]
