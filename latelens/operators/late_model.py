@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,9 +80,9 @@ def training_set(history: DataFrame, orders: DataFrame, warehouses: DataFrame,
 
 
 def pipeline(max_iter: int = 50) -> Pipeline:
+    """Logistic regression over FEATURES, which it brings to the same scale itself."""
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
+        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001),
     ])
 
