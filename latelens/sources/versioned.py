@@ -33,6 +33,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file_sink(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is kept by Spark's streaming file sink, whose log decides which files readers see."""
+    fs, p = _fs(spark, folder.rstrip("/") + "/_spark_metadata")
+    return bool(fs.exists(p))
+
+
 def children(spark: SparkSession, target: str, prefix: str) -> list[str]:
     """Child folders of target named prefix*, sorted by name."""
     fs, p = _fs(spark, target)

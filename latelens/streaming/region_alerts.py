@@ -86,8 +86,8 @@ def run_region_alerts(spark: SparkSession, feed_source: str, warehouses: DataFra
     To watch a feed for good, run the analysis and start_alerts() side by side with `available_now=False`.
     """
     layout = OS.run_deduplicated(spark, feed_source, warehouses, inventory, couriers, root, max_files_per_trigger)
-    stored = layout.sink("deduplicated")
-    analysed = spark.readStream.schema(spark.read.parquet(stored).schema).parquet(stored)
+    stored = OS.read_deduplicated(spark, layout).schema
+    analysed = spark.readStream.schema(stored).parquet(layout.sink("deduplicated") + "/*")
     counts = hourly_counts(analysed, OS.read_feed(spark, feed_source, max_files_per_trigger))
     OS.run_until_caught_up(start_alerts(counts, layout))
     return OS.latest_snapshot(spark, layout.sink("region_alerts"), ALERT_SCHEMA)

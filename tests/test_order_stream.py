@@ -121,6 +121,18 @@ def test_a_replayed_batch_of_first_arrivals_is_stored_once(spark, tmp_path, feed
     assert sorted(r.event_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_distinct_postings_are_analysed_batch_by_batch_as_tables(spark, tmp_path, feed_dir, monkeypatch):
+    _, wh, inv, cr = frames(spark)
+    analyze, streaming = OS.analyze_orders, []
+    monkeypatch.setattr(OS, "analyze_orders", lambda orders, *a: streaming.append(orders.isStreaming) or analyze(orders, *a))
+    layout = OS.run_deduplicated(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / "s"), max_files_per_trigger=1)
+    assert streaming and not any(streaming)
+    first = spark.read.schema(OS.FEED_SCHEMA).parquet(layout.sink("first_arrivals") + "/*")
+    got = OS.read_deduplicated(spark, layout)
+    want = OS.analyze_feed(first, wh, inv, cr)
+    assert got.columns == want.columns and _keyed(got) == _keyed(want)
+
+
 def test_running_kpis_and_daily_counts(spark, tmp_path, feed_dir):
     _, wh, inv, cr = frames(spark)
     k = OS.run_running_kpis(spark, feed_dir + "/*", wh, inv, cr, str(tmp_path / "k"), 1).collect()[0]
