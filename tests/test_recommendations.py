@@ -112,3 +112,12 @@ def test_shared_pass_equals_kpis_and_top_risks(report):
 def test_orders_are_added_up_before_they_are_grouped_for_each_summary(report):
     plan = RU.report_rollups(report)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan[plan.index("Expand"):]
+
+
+def test_only_numbers_are_looked_up_for_each_kind_of_order(spark, monkeypatch):
+    orders, wh, inv, _ = frames(spark)
+    join, lookups = WH.join_lookup, []
+    monkeypatch.setattr(WH, "join_lookup", lambda big, lookup, keys: lookups.append((keys, lookup)) or join(big, lookup, keys))
+    WH.routed_sites(orders, inv, wh)
+    [found] = [lookup for keys, lookup in lookups if keys == WH.SITE_KEY]
+    assert {t for name, t in found.dtypes if name not in WH.SITE_KEY} == {"bigint", "boolean"}
