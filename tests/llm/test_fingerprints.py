@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from latelens.llm.components import connected_components
-from latelens.llm.fingerprints import fingerprint_links, near_duplicates, simhash
+from latelens.llm.fingerprints import _variants_between, fingerprint_links, near_duplicates, simhash
 
 
 def slow_simhash(text, size=3):
@@ -74,6 +74,18 @@ def test_a_large_dense_group_gives_few_links(spark):
     assert {r["root"] for r in connected_components(fingerprint_links(df)).collect()} == {min(map(signed, prints))}
 
 
+def test_a_large_loose_group_makes_few_variants(spark):
+    deal = random.Random(4)
+    center = deal.getrandbits(64)
+    prints = {center ^ sum(1 << b for b in deal.sample(range(64), deal.choice((3, 4, 5)))) for _ in range(400)}
+    df = spark.createDataFrame([(signed(p), signed(p)) for p in prints], "fingerprint long, cluster long")
+    assert _variants_between(df, 3).count() < 100 * len(prints)
+    links = fingerprint_links(df.select("fingerprint"))
+    found = {r["node"]: r["root"] for r in connected_components(links).collect()}
+    want = groups(sorted(prints), 3)
+    assert len({found.get(signed(p), signed(p)) for p in prints}) == len(set(want.values()))
+
+
 def test_groups_of_documents(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [(30, base), (4, base), (17, base + " tail"), (5, None), (6, ""), (6, ""), (7, "apart from all others"),
