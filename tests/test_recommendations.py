@@ -1,5 +1,7 @@
 """Stock checks, recommendation reports and the executive brief against values worked out by hand."""
 
+from datetime import date
+
 import pytest
 
 from latelens.operators import couriers as CR
@@ -8,6 +10,7 @@ from latelens.operators import kpis as K
 from latelens.operators import warehouses as WH
 from latelens.plans import rollups as RU
 from latelens.plans.report import exception_report
+from latelens.schemas import TABLE_SCHEMAS
 from tests.fixtures import COURIERS, EXPECTED, ORDER_SPECS, WAREHOUSES, frames
 
 
@@ -121,3 +124,29 @@ def test_only_numbers_are_looked_up_for_each_kind_of_order(spark, monkeypatch):
     WH.routed_sites(orders, inv, wh)
     [found] = [lookup for keys, lookup in lookups if keys == WH.SITE_KEY]
     assert {t for name, t in found.dtypes if name not in WH.SITE_KEY} == {"bigint", "boolean"}
+
+
+def test_orders_with_too_many_keys_to_broadcast_choose_among_positions_without_a_shuffle(spark):
+    day = date(2026, 3, 1)
+    orders = spark.createDataFrame(
+        [(f"O{i}", "C", None, ["North", "South", None][i % 3], ["S", "T", "gone"][i % 7 % 3], None, i % 70, 10.0, "Gold", day, day)
+         for i in range(300)], TABLE_SCHEMAS["shop_orders"])
+    sites = spark.createDataFrame([("A", "a", "x", "North", 50.0, 5.0, 50.0), ("B", "b", "x", "South", 50.0, 45.0, 88.0),
+                                   ("D", "d", "x", "National", 50.0, 45.0, None)], TABLE_SCHEMAS["warehouses"])
+    stock = spark.createDataFrame([(s, k, None, n, 5, 10) for s, k, n in [
+        ("A", "S", 40), ("A", "S", 60), ("B", "S", 40), ("D", "T", 30), ("B", "T", 30), ("unknown", "T", 65)]],
+        TABLE_SCHEMAS["inventory"])
+    usual = WH.recommend_warehouse(orders, stock, sites).collect()
+    settings = {"latelens.broadcast.maxBytes": "4000", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = WH.recommend_warehouse(orders, stock, sites)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(found.collect(), key=str) == sorted(usual, key=str)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
